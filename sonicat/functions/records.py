@@ -77,3 +77,33 @@ def message_problem(value: Column) -> Column:
         .when(wrapped.isNull() | (F.size(wrapped) != 1), F.lit("invalid_json"))
         .when(~text.rlike(r"^\s*\{"), F.lit("not_object"))
     )
+
+
+def project_albums(decoded: DataFrame) -> DataFrame:
+    """The stored album columns: release date and name."""
+    return decoded.select("record.release_date", "record.name")
+
+
+def project_artists(decoded: DataFrame) -> DataFrame:
+    """The stored artist columns: name, follower total (as ``total``) and popularity."""
+    return decoded.select("record.name", "record.followers.total", "record.popularity")
+
+
+def project_tracks(decoded: DataFrame) -> DataFrame:
+    """The stored track columns: the record expanded by one level."""
+    return decoded.select("record.*")
+
+
+ALBUM_STORE_FIELDS = ("release_date", "name")
+ARTIST_STORE_FIELDS = ("name", "followers", "popularity")
+
+
+def stored_rows(messages: DataFrame, topic: str) -> DataFrame:
+    """What the ingest job of ``topic`` stores for each of its messages."""
+    if topic == "albums":
+        return project_albums(decode_albums(messages, ALBUM_STORE_FIELDS))
+    if topic == "artists":
+        return project_artists(decode_artists(messages, ARTIST_STORE_FIELDS))
+    if topic == "tracks":
+        return project_tracks(decode_tracks(messages))
+    raise ValueError(f"unknown topic {topic!r}")
