@@ -5,9 +5,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC normalisation, so composed and decomposed accents are equal."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))

@@ -109,3 +109,27 @@ def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
     publish_feeds(catalog_feeds(spark, root), target)
     log = read_topic_batch(spark, target)
     return log.select("topic", F.col("value").cast("string").alias("value"))
+
+
+def slice_release_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the slice's album feed, ingest it into the store, report its releases.
+
+    End to end: the album feed goes to topic ``albums`` of a landed log, the
+    ingest stream appends it to the albums store with a checkpoint, and the
+    three release reports are written over the stored albums.
+    """
+    from sonicat.plans.reports import write_release_reports
+    from sonicat.sources.stores import Store, read_collection
+    from sonicat.streaming.ingest import COLLECTIONS, ingest_albums
+
+    work = run_dir(spark, "slice_release_reports")
+    topics = TopicSource("parquet", work + "/topics")
+    feeds = catalog_feeds(spark, root)
+    publish_topic(encode_records(feeds.albums, cat.ALBUM_FIELDS), topics, "albums")
+    store = Store("parquet", work + "/store")
+    query = ingest_albums(spark, topics, store, work + "/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    stored = read_collection(spark, store, COLLECTIONS["albums"])
+    return write_release_reports(stored, Store("parquet", work + "/reports"))

@@ -99,3 +99,22 @@ def merge_by_key(spark: SparkSession, store: Store, name: str, updates: DataFram
     merged.write.mode("overwrite").parquet(scratch)
     write_collection(spark.read.parquet(scratch), store, name, "overwrite")
     return read_collection(spark, store, name)
+
+
+def write_batch(df: DataFrame, store: Store, name: str, batch_id: int) -> None:
+    """Write one micro-batch's rows of collection ``name``.
+
+    File stores keep each batch in its own ``batch_id=N`` folder, replaced on
+    a retry, so a replayed batch never duplicates rows. Connector stores
+    append.
+    """
+    if store.is_files:
+        df.write.mode("overwrite").format(store.format).options(**store.options).save(f"{store.location(name)}/batch_id={batch_id}")
+    else:
+        write_collection(df, store, name, "append")
+
+
+def read_batches(spark: SparkSession, store: Store, name: str, schema=None) -> DataFrame:
+    """Read a collection written batch by batch, without the batch column."""
+    df = read_collection(spark, store, name, schema)
+    return df.drop("batch_id") if "batch_id" in df.columns else df
