@@ -133,3 +133,22 @@ def slice_release_reports(spark: SparkSession, root: str) -> DataFrame:
         raise query.exception()
     stored = read_collection(spark, store, COLLECTIONS["albums"])
     return write_release_reports(stored, Store("parquet", work + "/reports"))
+
+
+def _slice_release_reports_sql() -> str:
+    from sonicat.plans.oracle_sql import CURRENT_ALBUMS, SLICE_ARTISTS, parsed_date
+
+    feed = (
+        f"SELECT {parsed_date('a.release_date')} AS d FROM (SELECT DISTINCT artist_id, album_id FROM artist_albums "
+        f"WHERE artist_id IN (SELECT id FROM ({SLICE_ARTISTS}))) p JOIN ({CURRENT_ALBUMS}) a ON a.id = p.album_id"
+    )
+    return f"""
+SELECT 'by_year' AS report, year(d)::INT AS year, NULL::INT AS month, count(*) AS count FROM ({feed}) GROUP BY 2
+UNION ALL
+SELECT 'by_month', NULL::INT, month(d)::INT, count(*) FROM ({feed}) GROUP BY 3
+UNION ALL
+SELECT 'by_year_month', year(d)::INT, month(d)::INT, count(*) FROM ({feed}) GROUP BY 2, 3
+"""
+
+
+SLICE_RELEASE_REPORTS_SQL = _slice_release_reports_sql()

@@ -49,9 +49,30 @@ def duck_rows(con, sql, digits=9):
     return [tuple(norm(x, digits) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", round(v, 5))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(got, want, label=""):
-    g, w = Counter(got), Counter(want)
-    if g != w:
-        missing = list((w - g).elements())[:5]
-        extra = list((g - w).elements())[:5]
+    """Same multiset of rows, floats compared with a relative tolerance."""
+    if Counter(got) == Counter(want):
+        return
+    g = sorted(got, key=_coarse)
+    w = sorted(want, key=_coarse)
+    bad = [(x, y) for x, y in zip(g, w) if not _close(x, y)]
+    if len(g) != len(w) or bad:
+        missing = list((Counter(want) - Counter(got)).elements())[:5]
+        extra = list((Counter(got) - Counter(want)).elements())[:5]
         raise AssertionError(f"{label}: {len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")

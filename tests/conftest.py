@@ -44,3 +44,8 @@ def mid_root():
 def odd_root():
     """The small catalog copy with nulls, repeated rows and repeated keys."""
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_root_dir():
+    return data_root()
