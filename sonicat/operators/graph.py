@@ -109,7 +109,7 @@ def connected_components(verts: DataFrame, edges: DataFrame, work: str, max_roun
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: float = 2e-5, max_rounds: int = 500) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: float = 1e-4, max_rounds: int = 500) -> DataFrame:
     """Weighted PageRank over the undirected co-credit graph.
 
     rank(v) = (1 - d)/N + d * sum over neighbours u of rank(u) * w(u, v) / W(u),
@@ -117,11 +117,14 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
     round is below ``tol``; the remaining error is at most d/(1-d) times that.
     Every vertex has an edge, so no rank mass leaks.
     """
-    state = RoundState(work, cut_every=3)
+    state = RoundState(work, cut_every=5)
     arcs = both_directions(edges)
     out_w = arcs.groupBy("src").agg(F.sum("w").alias("out_weight"))
     arcs = materialize(arcs.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")), f"{work}/arcs")
-    nodes = arcs.select(F.col("src").alias("v")).distinct()
+    # The uniform start already gives every connected component its final
+    # share of the mass, |C| / N, so the error modes that decay slowest (at
+    # the damping rate) start at zero.
+    nodes = out_w.select(F.col("src").alias("v"))
     n = nodes.count()
     ranks = state.keep(nodes.withColumn("rank", F.lit(1.0 / n)), 0)
     for step in range(1, max_rounds + 1):

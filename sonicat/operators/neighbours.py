@@ -23,22 +23,40 @@ NEIGHBOUR_FEATURES = ("danceability", "energy", "acousticness", "instrumentalnes
 SIDES = (0.5, 0.35, 0.25, 0.18, 0.125, 0.09, 0.0625, 0.045, 0.03125, 0.022, 0.015625)
 
 
-def _cell(cols, shift, side) -> Column:
-    return F.array(*[F.floor((F.col(c) + F.lit(s)) / F.lit(side)).cast("int") for c, s in zip(cols, shift)])
-
-
 def _shifts(n_dims: int, side: float, grids: int, seed: int):
     rng = random.Random(seed)
     return [[rng.random() * side for _ in range(n_dims)] for _ in range(grids)]
 
 
+def _grids(shifts, side: float) -> Column:
+    """A literal array of (g, side, shift) structs, one per grid."""
+    return F.array(
+        *[
+            F.struct(F.lit(g).alias("g"), F.lit(side).alias("side"), F.array(*[F.lit(v) for v in shift]).alias("shift"))
+            for g, shift in enumerate(shifts)
+        ]
+    )
+
+
+def _cell_of(x: Column, grid: Column) -> Column:
+    """Cell coordinates of point ``x`` (an array) in ``grid``."""
+    return F.transform(x, lambda v, i: F.floor((v + F.element_at(grid["shift"], i + 1)) / grid["side"]).cast("int"))
+
+
+def _as_array(cols) -> Column:
+    return F.array(*[F.col(c).cast("double") for c in cols])
+
+
 def choose_side(points: DataFrame, cols, per_cell: int, seed: int) -> float:
     """Largest ladder side whose mean same-cell population stays under ``per_cell``."""
-    probes = [
-        F.struct(F.lit(i).alias("s"), _cell(cols, _shifts(len(cols), side, 1, seed)[0], side).alias("cell"))
-        for i, side in enumerate(SIDES)
-    ]
-    cells = points.select(F.explode(F.array(*probes)).alias("p")).groupBy("p.s", "p.cell").agg(F.count(F.lit(1)).alias("k"))
+    probes = F.array(
+        *[
+            F.struct(F.lit(i).alias("g"), F.lit(side).alias("side"), F.array(*[F.lit(v) for v in _shifts(len(cols), side, 1, seed)[0]]).alias("shift"))
+            for i, side in enumerate(SIDES)
+        ]
+    )
+    located = points.select(_as_array(cols).alias("x"), F.explode(probes).alias("grid"))
+    cells = located.groupBy(F.col("grid.g").alias("s"), _cell_of(F.col("x"), F.col("grid")).alias("cell")).agg(F.count(F.lit(1)).alias("k"))
     crowd = cells.groupBy("s").agg((F.sum(F.col("k") * F.col("k")) / F.sum("k")).alias("mean_crowd")).collect()
     by_side = {row["s"]: row["mean_crowd"] for row in crowd}
     for i, side in enumerate(SIDES):
@@ -47,24 +65,19 @@ def choose_side(points: DataFrame, cols, per_cell: int, seed: int) -> float:
     return SIDES[-1]
 
 
-def _keyed(df: DataFrame, cols, side: float, grids: int, seed: int) -> DataFrame:
-    keys = [
-        F.struct(F.lit(g).alias("g"), _cell(cols, shift, side).alias("cell"))
-        for g, shift in enumerate(_shifts(len(cols), side, grids, seed))
-    ]
-    return df.withColumn("_key", F.explode(F.array(*keys)))
+def _keyed(df: DataFrame, id_col: str, cols, side: float, grids: int, seed: int) -> DataFrame:
+    """One row per point and grid, keyed by (grid, cell), carrying the point as an array."""
+    located = df.select(F.col("id").alias(id_col), _as_array(cols).alias("x"), F.explode(_grids(_shifts(len(cols), side, grids, seed), side)).alias("grid"))
+    key = F.struct(F.col("grid.g").alias("g"), _cell_of(F.col("x"), F.col("grid")).alias("cell"))
+    return located.select(id_col, "x", key.alias("_key"))
 
 
 def grid_neighbours(queries: DataFrame, candidates: DataFrame, side: float, k: int, cols, grids: int, seed: int) -> DataFrame:
     """Up to ``k`` nearest candidates met in a shared cell of one of the grids."""
-    q = _keyed(queries.select(F.col("id").alias("track_id"), *[F.col(c).alias(f"q_{c}") for c in cols]),
-               [f"q_{c}" for c in cols], side, grids, seed)
-    c = _keyed(candidates.select(F.col("id").alias("neighbour_id"), *[F.col(c).alias(f"c_{c}") for c in cols]),
-               [f"c_{c}" for c in cols], side, grids, seed)
+    q = _keyed(queries, "track_id", cols, side, grids, seed).withColumnRenamed("x", "qx")
+    c = _keyed(candidates, "neighbour_id", cols, side, grids, seed).withColumnRenamed("x", "cx")
     pairs = q.join(c, "_key").where(F.col("track_id") != F.col("neighbour_id"))
-    sq = F.lit(0.0)
-    for x in cols:
-        sq = sq + (F.col(f"q_{x}") - F.col(f"c_{x}")) * (F.col(f"q_{x}") - F.col(f"c_{x}"))
+    sq = F.aggregate(F.zip_with("qx", "cx", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
     pairs = pairs.select("track_id", "neighbour_id", F.sqrt(sq).alias("distance"))
     # A pair met in several grids repeats with equal (distance, id), so a
     # dense rank keeps every copy of the k best; copies are dropped after.
