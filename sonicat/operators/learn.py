@@ -55,7 +55,7 @@ def popularity_model(tracks: DataFrame, seed: int = 7) -> tuple[DataFrame, objec
             Imputer(inputCols=list(MODEL_FEATURES), outputCols=imputed, strategy="median"),
             VectorAssembler(inputCols=imputed, outputCol="features"),
             RandomForestRegressor(
-                featuresCol="features", labelCol="popularity", numTrees=40, maxDepth=8, seed=seed, subsamplingRate=0.8
+                featuresCol="features", labelCol="popularity", numTrees=24, maxDepth=6, seed=seed, subsamplingRate=0.8
             ),
         ]
     )
@@ -77,7 +77,7 @@ def sound_clusters(tracks: DataFrame, k: int = 8, seed: int = 11) -> tuple[DataF
             Imputer(inputCols=list(SOUND_FEATURES), outputCols=imputed, strategy="median"),
             VectorAssembler(inputCols=imputed, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=40),
+            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=25),
         ]
     )
     model = pipeline.fit(data)

@@ -8,6 +8,7 @@ from sonicat.operators import learn
 from sonicat.operators.neighbours import NEIGHBOUR_FEATURES, nearest
 from sonicat.plans.enrich import catalog_feeds
 from sonicat.sources.tables import Catalog
+from sonicat.workspace import materialize, run_dir
 
 
 def track_features(spark: SparkSession, root: str) -> DataFrame:
@@ -22,13 +23,16 @@ def popularity_model(spark: SparkSession, root: str) -> DataFrame:
     """Predict each track's current popularity from its audio features."""
     c = Catalog(spark, root)
     rows = cat.attach_popularity(track_features(spark, root), c.track_popularity)
+    # Fitting passes over the rows many times; read them from one written table.
+    rows = materialize(rows, run_dir(spark, "popularity_model") + "/rows")
     scored, _ = learn.popularity_model(rows)
     return scored
 
 
 def track_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Cluster tracks by sound and label every track with its cluster."""
-    scored, _ = learn.sound_clusters(track_features(spark, root))
+    rows = materialize(track_features(spark, root), run_dir(spark, "track_clusters") + "/rows")
+    scored, _ = learn.sound_clusters(rows)
     return scored
 
 
