@@ -84,21 +84,49 @@ def newest_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
     return df.withColumn("_pick", F.row_number().over(window)).where("_pick = 1").drop("_pick")
 
 
-def merge_by_key(spark: SparkSession, store: Store, name: str, updates: DataFrame, keys, order_cols, scratch: str) -> DataFrame:
+MERGE_PART = "merge_part"
+
+
+def merge_by_key(spark: SparkSession, store: Store, name: str, updates: DataFrame, keys, order_cols, scratch: str,
+                 part=None, buckets: int = 64) -> DataFrame:
     """Merge ``updates`` into collection ``name``, the newest row per key winning.
 
     Merging is idempotent and order-free: the table is always the newest row
-    per key over everything merged so far. The merged result is written to
-    ``scratch`` first so the collection can be replaced while it is read.
+    per key over everything merged so far. A file store is partitioned by
+    ``part`` (by default a hash bucket of the keys; a caller may pass a
+    column such as a day that keeps related keys together) and only the
+    partitions the updates touch are read, merged and replaced. The merged
+    partitions are written to ``scratch`` first, so the collection is never
+    overwritten while it is read. Other stores are merged whole.
     """
+    exists = collection_exists(spark, store, name)
+    if updates.isEmpty():
+        if not exists:
+            return updates
+        stored = read_collection(spark, store, name)
+        return stored.drop(MERGE_PART) if MERGE_PART in stored.columns else stored
+    part = part if part is not None else F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    updates = updates.withColumn(MERGE_PART, part)
     merged = updates
-    if collection_exists(spark, store, name):
-        current = read_collection(spark, store, name).select(*updates.columns)
-        merged = current.unionByName(updates)
+    if exists:
+        current = read_collection(spark, store, name)
+        if store.is_files:
+            touched = updates.select(MERGE_PART).distinct()
+            current = current.join(touched, MERGE_PART, "left_semi")
+        elif MERGE_PART not in current.columns:
+            current = current.withColumn(MERGE_PART, part)
+        merged = current.select(*updates.columns).unionByName(updates)
     merged = newest_per_key(merged, keys, order_cols)
-    merged.write.mode("overwrite").parquet(scratch)
-    write_collection(spark.read.parquet(scratch), store, name, "overwrite")
-    return read_collection(spark, store, name)
+    if store.is_files:
+        merged.write.mode("overwrite").partitionBy(MERGE_PART).parquet(scratch)
+        fresh = spark.read.parquet(scratch)
+        writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MERGE_PART)
+        writer.format(store.format).options(**store.options).save(store.location(name))
+    else:
+        merged.write.mode("overwrite").parquet(scratch)
+        write_collection(spark.read.parquet(scratch).drop(MERGE_PART), store, name, "overwrite")
+    stored = read_collection(spark, store, name)
+    return stored.drop(MERGE_PART) if MERGE_PART in stored.columns else stored
 
 
 def write_batch(df: DataFrame, store: Store, name: str, batch_id: int) -> None:

@@ -126,3 +126,21 @@ def test_append_doubles_and_overwrite_replaces(spark, tmp_path):
     assert read_collection(spark, store, "c").count() == 4
     write_collection(df, store, "c", "overwrite")
     assert read_collection(spark, store, "c").count() == 2
+
+
+def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
+    import os
+
+    store = Store("parquet", str(tmp_path / "store"))
+    first = spark.createDataFrame([(f"k{i}", i, T0) for i in range(200)], "id string, popularity int, fetched_at timestamp")
+    merge_by_key(spark, store, "current", first, ["id"], ["fetched_at"], str(tmp_path / "m1"), buckets=16)
+    folder = store.location("current")
+    before = {d: os.listdir(f"{folder}/{d}") for d in os.listdir(folder) if d.startswith("merge_part=")}
+    update = spark.createDataFrame([("k7", 70, T1)], "id string, popularity int, fetched_at timestamp")
+    merged = merge_by_key(spark, store, "current", update, ["id"], ["fetched_at"], str(tmp_path / "m2"), buckets=16)
+    after = {d: os.listdir(f"{folder}/{d}") for d in os.listdir(folder) if d.startswith("merge_part=")}
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert len(changed) == 1 and set(before) == set(after)
+    rows = {r.id: r.popularity for r in merged.collect()}
+    assert len(rows) == 200 and rows["k7"] == 70 and rows["k8"] == 8
+    assert "merge_part" not in merged.columns
