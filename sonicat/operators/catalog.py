@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sonicat import schemas
 from sonicat.functions.dates import release_year_text
+from sonicat.operators.skew import HOT_ROWS, join_skewed
 from sonicat.sources.stores import newest_per_key
 
 GENRE = "k-pop"
@@ -112,15 +113,15 @@ def distinct_tracks(tracks: DataFrame) -> DataFrame:
     return tracks.dropDuplicates()
 
 
-def tracks_of_albums(albums: DataFrame, tracks: DataFrame) -> DataFrame:
+def tracks_of_albums(albums: DataFrame, tracks: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every listed track of a known album, carrying the album's release date.
 
     ``albums`` holds one row per id. One album may hold a large share of all
-    tracks; the album side has a single row for it, and adaptive execution
-    splits the oversized track partition of the join.
+    tracks: its tracks join a broadcast of its single album row in place,
+    and only the other tracks are shuffled by album.
     """
     dates = albums.select(F.col("id").alias("album_id"), "release_date")
-    return tracks.join(dates, "album_id", "inner")
+    return join_skewed(tracks, dates, "album_id", "inner", hot_rows)
 
 
 def feature_lookup(audio_features: DataFrame) -> DataFrame:
@@ -151,11 +152,11 @@ def attach_popularity(tracks: DataFrame, track_popularity: DataFrame) -> DataFra
     return tracks.join(lookup, tracks["id"] == lookup["_pid"], "left").drop("_pid")
 
 
-def with_release_year(tracks: DataFrame, albums: DataFrame) -> DataFrame:
+def with_release_year(tracks: DataFrame, albums: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add ``release_year``: the first four characters of the album's date.
 
     ``albums`` holds one row per id. Null when the album is unknown or its
-    date is null.
+    date is null. Tracks of a hot album join its broadcast row in place.
     """
-    years = albums.select(F.col("id").alias("_aid"), release_year_text("release_date").alias("release_year"))
-    return tracks.join(years, tracks["album_id"] == years["_aid"], "left").drop("_aid")
+    years = albums.select(F.col("id").alias("album_id"), release_year_text("release_date").alias("release_year"))
+    return join_skewed(tracks, years, "album_id", "left", hot_rows)

@@ -16,6 +16,7 @@ from sonicat import schemas
 from sonicat.functions.dates import release_year_text
 from sonicat.functions.records import encode_records
 from sonicat.operators import catalog as cat
+from sonicat.operators.skew import join_skewed
 from sonicat.sources.tables import Catalog
 from sonicat.sources.topics import TopicSource, publish_topic, read_topic_batch
 from sonicat.workspace import run_dir
@@ -44,10 +45,14 @@ def album_feed(selected: DataFrame, artist_albums: DataFrame, albums: DataFrame)
 
 
 def track_feed(albums_feed: DataFrame, tracks: DataFrame, audio_features: DataFrame, track_popularity: DataFrame) -> DataFrame:
-    """One row per album-feed row and distinct listed track, fully enriched."""
+    """One row per album-feed row and distinct listed track, fully enriched.
+
+    An album has at most one feed row per selected artist, so the tracks of
+    a hot album join a broadcast of its few feed rows in place.
+    """
     occurrences = albums_feed.select("artist_id", F.col("id").alias("album_id"), "release_date")
     listed = cat.distinct_tracks(tracks)
-    rows = occurrences.join(listed, "album_id", "inner")
+    rows = join_skewed(listed, occurrences, "album_id", "inner")
     rows = cat.attach_features(rows, audio_features)
     rows = cat.attach_popularity(rows, track_popularity)
     rows = rows.withColumn("release_year", release_year_text("release_date"))

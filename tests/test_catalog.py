@@ -144,3 +144,23 @@ def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
     rows = {r.id: r.popularity for r in merged.collect()}
     assert len(rows) == 200 and rows["k7"] == 70 and rows["k8"] == 8
     assert "merge_part" not in merged.columns
+
+
+def test_skewed_join_equals_plain_join(spark, mid_root):
+    import contextlib
+    import io
+
+    from sonicat.operators.skew import hot_keys, join_skewed
+
+    tracks = cat.distinct_tracks(spark.read.parquet(f"{mid_root}/tracks.parquet"))
+    albums = cat.current_albums(spark.read.parquet(f"{mid_root}/albums.parquet")).select(F.col("id").alias("album_id"), "release_date")
+    assert hot_keys(tracks, "album_id", 50)
+    for how in ("inner", "left"):
+        split = join_skewed(tracks, albums, "album_id", how, hot_rows=50)
+        plain = tracks.join(albums, "album_id", how)
+        assert split.count() == plain.count()
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        join_skewed(tracks, albums, "album_id", "inner", hot_rows=50).explain()
+    assert "BroadcastHashJoin" in out.getvalue()
