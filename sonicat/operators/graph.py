@@ -1,7 +1,9 @@
 """The co-credit graph: artists credited together on a track.
 
 Edges come from each track's own credit list, which is bounded by the row,
-never from pairing the rows of a large group. Iterative algorithms write
+never from pairing the rows of a large group. A performer credited across
+the catalog is a hub with a huge adjacency list; its arcs join a broadcast of
+its own state row each round instead of being shuffled to one task. Iterative algorithms write
 each round's state to the shared folder, so lineage stays one round deep and
 a lost executor recomputes at most one round.
 """
@@ -9,6 +11,7 @@ a lost executor recomputes at most one round.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonicat.operators.skew import hot_keys, join_skewed
 from sonicat.workspace import materialize
 
 
@@ -93,9 +96,11 @@ def connected_components(verts: DataFrame, edges: DataFrame, work: str, max_roun
     """
     state = RoundState(work, cut_every=1)
     adj = materialize(both_directions(edges).select("src", "dst"), f"{work}/adjacency")
+    hubs = hot_keys(adj, "src")
     labels = state.keep(verts.select(F.col("v"), F.col("v").alias("label")), 0)
     for step in range(1, max_rounds + 1):
-        offered = adj.join(labels, adj["src"] == labels["v"]).select(F.col("dst").alias("v"), F.col("label").alias("cand"))
+        reached = join_skewed(adj, labels.withColumnRenamed("v", "src"), "src", "inner", heavy=hubs)
+        offered = reached.select(F.col("dst").alias("v"), F.col("label").alias("cand"))
         candidates = labels.select("v", F.col("label").alias("cand")).unionByName(offered)
         best = materialize(candidates.groupBy("v").agg(F.min("cand").alias("m")), f"{work}/best-{step}")
         hop = best.select(F.col("v").alias("_l"), F.col("m").alias("mm"))
@@ -127,8 +132,10 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
     nodes = out_w.select(F.col("src").alias("v"))
     n = nodes.count()
     ranks = state.keep(nodes.withColumn("rank", F.lit(1.0 / n)), 0)
+    hubs = hot_keys(arcs, "src")
     for step in range(1, max_rounds + 1):
-        flow = arcs.join(ranks, arcs["src"] == ranks["v"]).groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+        sent = join_skewed(arcs, ranks.withColumnRenamed("v", "src"), "src", "inner", heavy=hubs)
+        flow = sent.groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         new = flow.select(F.col("dst").alias("v"), (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("rank"))
         new = state.keep(new, step)
         change = F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))

@@ -19,13 +19,15 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
     return [r[0] for r in counts.where(F.col("_n") >= hot_rows).select(key).collect()]
 
 
-def join_skewed(big: DataFrame, small: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_ROWS) -> DataFrame:
+def join_skewed(big: DataFrame, small: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_ROWS, heavy=None) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` joined by broadcast.
 
     ``small`` must hold a bounded number of rows per key (one for a current
-    lookup table); ``how`` is ``inner`` or ``left``.
+    lookup table); ``how`` is ``inner`` or ``left``. ``heavy`` may pass the
+    hot keys when they are already known, as for a join repeated every round
+    of an iteration over the same ``big`` side.
     """
-    heavy = hot_keys(big, key, hot_rows)
+    heavy = hot_keys(big, key, hot_rows) if heavy is None else heavy
     if not heavy:
         return big.join(small, key, how)
     hot = F.col(key).isin(heavy)
