@@ -143,3 +143,27 @@ def reconcile_tracks(spark: SparkSession, root: str) -> DataFrame:
         F.col("release_year").alias("stored_release_year"),
         "catalog_release_year",
     )
+
+
+def _rebuild_stores_sql() -> str:
+    from sonicat.plans.oracle_sql import json_object, json_present
+    from sonicat.schemas import TRACK
+
+    kinds = {"StringType": "string", "IntegerType": "int", "BooleanType": "boolean", "StructType": "struct", "ArrayType": "array"}
+    track_fields = [(f.name, kinds[type(f.dataType).__name__]) for f in TRACK.fields]
+    stores = {
+        "albums": [("release_date", "string"), ("name", "string")],
+        "artists": [("name", "string"), ("followers.total", "int"), ("popularity", "int")],
+        "tracks": track_fields,
+    }
+    parts = []
+    for topic, fields in stores.items():
+        present = " OR ".join(json_present("j", f"$.{name}", kind) for name, kind in fields)
+        parts.append(
+            f"SELECT '{topic}' AS store, count(*) AS rows, count(*) FILTER (WHERE j IS NULL OR NOT ({present})) AS empty "
+            f"FROM (SELECT {json_object('value')} AS j FROM messages WHERE topic = '{topic}')"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+REBUILD_STORES_SQL = _rebuild_stores_sql()

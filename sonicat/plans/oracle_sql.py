@@ -22,3 +22,32 @@ GENRE_ARTISTS = "SELECT * FROM artists WHERE list_bool_or(list_transform(genres,
 SLICE_ARTISTS = (
     f"SELECT * FROM ({GENRE_ARTISTS}) ORDER BY popularity DESC NULLS LAST, id ASC LIMIT 150 OFFSET 812"
 )
+
+
+def json_object(blob: str) -> str:
+    """The message text when it is one valid JSON object, else NULL."""
+    text = f"try(decode({blob}))"
+    return f"(CASE WHEN {text} IS NOT NULL AND json_valid({text}) AND json_type({text}) = 'OBJECT' THEN {text} END)"
+
+
+def json_string(obj: str, path: str) -> str:
+    """A string field: strings unquoted, other JSON values as their text."""
+    return (
+        f"(CASE json_type({obj}, '{path}') WHEN 'VARCHAR' THEN json_extract_string({obj}, '{path}') "
+        f"WHEN 'NULL' THEN NULL ELSE json_extract({obj}, '{path}')::VARCHAR END)"
+    )
+
+
+def json_int(obj: str, path: str) -> str:
+    """An integer field: JSON integers in range, anything else NULL."""
+    return f"(CASE WHEN json_type({obj}, '{path}') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract({obj}, '{path}')::VARCHAR AS INTEGER) END)"
+
+
+def json_present(obj: str, path: str, kind: str) -> str:
+    """Whether a record field of ``kind`` decodes to a non-null value."""
+    if kind == "string":
+        return f"({json_string(obj, path)} IS NOT NULL)"
+    if kind == "int":
+        return f"({json_int(obj, path)} IS NOT NULL)"
+    types = {"boolean": "'BOOLEAN'", "struct": "'OBJECT'", "array": "'ARRAY'", "double": "'DOUBLE', 'BIGINT', 'UBIGINT'"}[kind]
+    return f"(coalesce(json_type({obj}, '{path}') IN ({types}), false))"
