@@ -167,3 +167,36 @@ def _rebuild_stores_sql() -> str:
 
 
 REBUILD_STORES_SQL = _rebuild_stores_sql()
+
+
+def _track_message_sql() -> tuple[str, str, str]:
+    from sonicat.plans.oracle_sql import CURRENT_ALBUMS, CURRENT_POPULARITY, FEATURE_MEANS_OF_STORED_TRACKS, stored_tracks_sql
+
+    decoded = f"SELECT \"partition\", \"offset\", id, name, popularity, release_year, danceability, instrumentalness FROM ({stored_tracks_sql()})"
+    reconcile = f"""
+WITH s AS (SELECT * FROM ({stored_tracks_sql()}) WHERE id IS NOT NULL AND id IN (SELECT id FROM tracks)
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, "partition" DESC, "offset" DESC) = 1),
+l AS (SELECT id, min(album_id) AS album_id FROM tracks GROUP BY 1),
+c AS (SELECT l.id, p.popularity AS catalog_popularity, substr(a.release_date, 1, 4) AS catalog_release_year
+      FROM l LEFT JOIN ({CURRENT_ALBUMS}) a ON a.id = l.album_id LEFT JOIN ({CURRENT_POPULARITY}) p ON p.id = l.id)
+SELECT s.id, s.popularity AS stored_popularity, c.catalog_popularity, s.release_year AS stored_release_year, c.catalog_release_year
+FROM s JOIN c ON c.id = s.id
+WHERE s.popularity IS DISTINCT FROM c.catalog_popularity OR s.release_year IS DISTINCT FROM c.catalog_release_year
+"""
+    return decoded, reconcile, FEATURE_MEANS_OF_STORED_TRACKS
+
+
+DECODE_TRACKS_SQL, RECONCILE_TRACKS_SQL, FEATURE_REPORT_SQL = _track_message_sql()
+
+
+def _quarantine_sql() -> str:
+    text = "try(decode(value))"
+    reason = (
+        "CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty' "
+        f"WHEN {text} IS NULL OR NOT json_valid({text}) THEN 'invalid_json' "
+        f"WHEN json_type({text}) <> 'OBJECT' THEN 'not_object' END"
+    )
+    return f'SELECT topic, "partition", "offset", timestamp, reason FROM (SELECT *, {reason} AS reason FROM messages) WHERE reason IS NOT NULL'
+
+
+QUARANTINE_MESSAGES_SQL = _quarantine_sql()

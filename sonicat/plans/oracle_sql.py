@@ -51,3 +51,26 @@ def json_present(obj: str, path: str, kind: str) -> str:
         return f"({json_int(obj, path)} IS NOT NULL)"
     types = {"boolean": "'BOOLEAN'", "struct": "'OBJECT'", "array": "'ARRAY'", "double": "'DOUBLE', 'BIGINT', 'UBIGINT'"}[kind]
     return f"(coalesce(json_type({obj}, '{path}') IN ({types}), false))"
+
+
+def json_double(obj: str, path: str) -> str:
+    """A double field: any JSON number, anything else NULL."""
+    return f"(CASE WHEN json_type({obj}, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract({obj}, '{path}')::DOUBLE END)"
+
+
+def stored_tracks_sql(extra: str = "") -> str:
+    """Track messages decoded to a few stored fields, with their position."""
+    obj = json_object("value")
+    return (
+        f'SELECT "partition", "offset", timestamp, {json_string("j", "$.id")} AS id, {json_string("j", "$.name")} AS name, '
+        f'{json_int("j", "$.popularity")} AS popularity, {json_string("j", "$.release_year")} AS release_year, '
+        + ", ".join(f"{json_double('j', '$.feature.' + f)} AS {f}" for f in ("danceability", "energy", "acousticness", "instrumentalness", "liveness", "speechiness"))
+        + f' FROM (SELECT "partition", "offset", timestamp, {obj} AS j FROM messages WHERE topic = \'tracks\') {extra}'
+    )
+
+
+FEATURE_MEANS_OF_STORED_TRACKS = f"""
+SELECT release_year, avg(danceability) AS danceability, avg(energy) AS energy, avg(acousticness) AS acousticness,
+       avg(instrumentalness) AS instrumentalness, avg(liveness) AS liveness, avg(speechiness) AS speechiness
+FROM ({stored_tracks_sql()}) WHERE release_year IS NOT NULL GROUP BY 1
+"""
