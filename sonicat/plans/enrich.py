@@ -157,3 +157,20 @@ SELECT 'by_year_month', year(d)::INT, month(d)::INT, count(*) FROM ({feed}) GROU
 
 
 SLICE_RELEASE_REPORTS_SQL = _slice_release_reports_sql()
+
+
+def _enrich_catalog_sql() -> str:
+    from sonicat.plans.oracle_sql import CURRENT_ALBUMS, CURRENT_FEATURES, CURRENT_POPULARITY, DISTINCT_TRACKS, SLICE_ARTISTS
+
+    return f"""
+WITH s AS ({SLICE_ARTISTS}),
+p AS (SELECT DISTINCT artist_id, album_id FROM artist_albums WHERE artist_id IN (SELECT id FROM s)),
+a AS (SELECT p.artist_id, p.album_id, ca.release_date FROM p JOIN ({CURRENT_ALBUMS}) ca ON ca.id = p.album_id)
+SELECT a.artist_id, a.album_id, t.id, t.name, t.track_number, pop.popularity, substr(a.release_date, 1, 4) AS release_year,
+       f.danceability, f.energy, f.instrumentalness
+FROM a JOIN ({DISTINCT_TRACKS}) t ON t.album_id = a.album_id
+LEFT JOIN ({CURRENT_FEATURES}) f ON f.id = t.id LEFT JOIN ({CURRENT_POPULARITY}) pop ON pop.id = t.id
+"""
+
+
+ENRICH_CATALOG_SQL = _enrich_catalog_sql()

@@ -33,12 +33,8 @@ def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
 
 COLLABORATION_COMPONENTS_SQL = f"""
 WITH RECURSIVE c AS (SELECT * FROM ({_CREDITS_SQL}) WHERE artist_id IS NOT NULL),
-e AS (SELECT DISTINCT x.artist_id AS s, y.artist_id AS d FROM c x JOIN c y ON x.track_id = y.track_id),
-walk(v, r) USING KEY (v) AS (
-  SELECT DISTINCT artist_id, artist_id FROM c
-  UNION
-  SELECT e.d, min(walk.r) FROM walk JOIN e ON e.s = walk.v GROUP BY e.d HAVING min(walk.r) < coalesce((SELECT min(w2.r) FROM recurring.walk w2 WHERE w2.v = e.d), e.d)
-),
+e AS (SELECT DISTINCT x.artist_id AS s, y.artist_id AS d FROM c x JOIN c y ON x.track_id = y.track_id AND x.artist_id <> y.artist_id),
+walk(v, r) AS (SELECT DISTINCT artist_id, artist_id FROM c UNION SELECT e.d, walk.r FROM walk JOIN e ON e.s = walk.v),
 lab AS (SELECT v, min(r) AS component FROM walk GROUP BY v)
 SELECT v AS artist_id, component, count(*) OVER (PARTITION BY component) AS size FROM lab
 """
