@@ -88,16 +88,18 @@ MERGE_PART = "merge_part"
 
 
 def merge_by_key(spark: SparkSession, store: Store, name: str, updates: DataFrame, keys, order_cols, scratch: str,
-                 part=None, buckets: int = 64) -> DataFrame:
+                 part=None, buckets: int | None = None) -> DataFrame:
     """Merge ``updates`` into collection ``name``, the newest row per key winning.
 
     Merging is idempotent and order-free: the table is always the newest row
     per key over everything merged so far. A file store is partitioned by
-    ``part`` (by default a hash bucket of the keys; a caller may pass a
-    column such as a day that keeps related keys together) and only the
-    partitions the updates touch are read, merged and replaced. The merged
-    partitions are written to ``scratch`` first, so the collection is never
-    overwritten while it is read. Other stores are merged whole.
+    ``part`` (by default one of ``buckets`` hash buckets of the keys, as many
+    as the session's shuffle partitions unless given; a caller may pass a
+    column such as a month that keeps related keys together) and only the
+    partitions the updates touch are read, merged and replaced, each by one
+    task. The merged partitions are written to ``scratch`` first, so the
+    collection is never overwritten while it is read. Other stores are
+    merged whole.
     """
     exists = collection_exists(spark, store, name)
     if updates.isEmpty():
@@ -105,7 +107,9 @@ def merge_by_key(spark: SparkSession, store: Store, name: str, updates: DataFram
             return updates
         stored = read_collection(spark, store, name)
         return stored.drop(MERGE_PART) if MERGE_PART in stored.columns else stored
-    part = part if part is not None else F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    if part is None:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        part = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     updates = updates.withColumn(MERGE_PART, part)
     merged = updates
     if exists:
@@ -118,7 +122,7 @@ def merge_by_key(spark: SparkSession, store: Store, name: str, updates: DataFram
         merged = current.select(*updates.columns).unionByName(updates)
     merged = newest_per_key(merged, keys, order_cols)
     if store.is_files:
-        merged.write.mode("overwrite").partitionBy(MERGE_PART).parquet(scratch)
+        merged.repartition(MERGE_PART).write.mode("overwrite").partitionBy(MERGE_PART).parquet(scratch)
         fresh = spark.read.parquet(scratch)
         writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MERGE_PART)
         writer.format(store.format).options(**store.options).save(store.location(name))
