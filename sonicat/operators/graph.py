@@ -119,7 +119,8 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
 
     rank(v) = (1 - d)/N + d * sum over neighbours u of rank(u) * w(u, v) / W(u),
     iterated from the uniform vector until the largest relative change in a
-    round is below ``tol``; the remaining error is at most d/(1-d) times that.
+    round (checked every other round) is below ``tol``; the remaining error
+    is at most d/(1-d) times that.
     Every vertex has an edge, so no rank mass leaks.
     """
     state = RoundState(work, cut_every=5)
@@ -138,10 +139,13 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
         flow = sent.groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         new = flow.select(F.col("dst").alias("v"), (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("rank"))
         new = state.keep(new, step)
-        change = F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "v").agg(change).first()[0]
+        if step % 2 == 0:
+            change = F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
+            delta = new.join(ranks.withColumnRenamed("rank", "old"), "v").agg(change).first()[0]
+        else:
+            delta = None
         ranks = new
-        state.release()
+        state.release(keep_last=3)
         if delta is not None and delta < tol:
             break
     return materialize(ranks, f"{work}/ranks")
