@@ -200,3 +200,40 @@ def _quarantine_sql() -> str:
 
 
 QUARANTINE_MESSAGES_SQL = _quarantine_sql()
+
+
+def project_albums(spark: SparkSession, root: str) -> DataFrame:
+    """Album messages decoded and reduced to the stored (release_date, name)."""
+    return stored_rows(_topic(spark, root, "albums"), "albums")
+
+
+def project_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artist messages decoded and reduced to the stored (name, total, popularity)."""
+    return stored_rows(_topic(spark, root, "artists"), "artists")
+
+
+def project_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Track messages decoded and expanded by one level, as the track store keeps them."""
+    stored = stored_rows(_topic(spark, root, "tracks"), "tracks")
+    return stored.select(
+        "id", "name", "popularity", "release_year",
+        F.col("feature.danceability").alias("danceability"), F.col("feature.instrumentalness").alias("instrumentalness"),
+    )
+
+
+def _project_tracks_sql() -> str:
+    from sonicat.plans.oracle_sql import stored_tracks_sql
+
+    return f"SELECT id, name, popularity, release_year, danceability, instrumentalness FROM ({stored_tracks_sql()})"
+
+
+PROJECT_TRACKS_SQL = _project_tracks_sql()
+
+
+def _projection_sql() -> tuple[str, str]:
+    from sonicat.streaming.jobs import INGEST_ALBUMS_SQL, INGEST_ARTISTS_SQL
+
+    return INGEST_ALBUMS_SQL, INGEST_ARTISTS_SQL
+
+
+PROJECT_ALBUMS_SQL, PROJECT_ARTISTS_SQL = _projection_sql()

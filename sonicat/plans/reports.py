@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicat.functions.dates import parse_release_date
+from sonicat.functions.dates import parse_release_date as parse_release_date_column
 from sonicat.functions.dates import release_calendar as calendar_columns
 from sonicat.operators import catalog as cat
 from sonicat.operators import reports as rep
@@ -200,7 +200,7 @@ def artist_catalog_summary(spark: SparkSession, root: str) -> DataFrame:
     """
     c = Catalog(spark, root)
     albums = cat.current_albums(c.albums).select(
-        F.col("id").alias("album_id"), F.year(parse_release_date("release_date")).alias("year")
+        F.col("id").alias("album_id"), F.year(parse_release_date_column("release_date")).alias("year")
     )
     credits = cat.distinct_credits(c.artist_albums).join(albums, "album_id", "inner")
     per_album = credits.groupBy("artist_id").agg(
@@ -233,3 +233,33 @@ pt AS (SELECT artist_id, count(DISTINCT t.id) AS tracks FROM cr JOIN tracks t ON
 SELECT a.id AS artist_id, a.name, coalesce(pa.albums, 0) AS albums, coalesce(pt.tracks, 0) AS tracks, first_year, last_year
 FROM artists a LEFT JOIN pa ON pa.artist_id = a.id LEFT JOIN pt ON pt.artist_id = a.id
 """
+
+
+def parse_release_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each album row's release-date text and the calendar date it names."""
+    albums = Catalog(spark, root).albums
+    return albums.select("id", "release_date", parse_release_date_column("release_date").alias("release_day"))
+
+
+PARSE_RELEASE_DATE_SQL = f"SELECT id, release_date, {parsed_date('release_date')} AS release_day FROM albums"
+
+
+def sort_report(spark: SparkSession, root: str) -> DataFrame:
+    """The year-and-month release report sorted by year then month, nulls first."""
+    counts = rep.release_counts(Catalog(spark, root).albums, ["year", "month"])
+    return rep.sort_report(counts, ["year", "month"])
+
+
+SORT_REPORT_SQL = RELEASES_BY_YEAR_MONTH_SQL
+
+
+def dated_track_features(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched catalog tracks that have a release year, with their features flattened."""
+    dated = rep.dated_track_features(enriched_tracks(spark, root))
+    return dated.select("release_year", *[F.col(f"feature.{f}").alias(f) for f in ("danceability", "energy", "instrumentalness")])
+
+
+DATED_TRACK_FEATURES_SQL = f"""
+SELECT t.release_year, f.danceability, f.energy, f.instrumentalness
+FROM ({_YEARED_TRACKS}) t LEFT JOIN ({CURRENT_FEATURES}) f ON f.id = t.id WHERE t.release_year IS NOT NULL
+"""

@@ -145,3 +145,22 @@ def test_published_records_decode_back_to_feed_rows(spark, data_root_dir, tmp_pa
         expected = feed.select(*fields)
         assert decoded.count() == expected.count() > 0
         assert decoded.exceptAll(expected).count() == 0 and expected.exceptAll(decoded).count() == 0
+
+
+def test_published_tracks_decode_back_to_the_table(spark, mid_root):
+    from sonicat.plans import connectors
+
+    tracks = spark.read.parquet(f"{mid_root}/tracks.parquet")
+    published = connectors.publish_topic(spark, mid_root)
+    assert published.where("topic <> 'tracks'").count() == 0
+    decoded = published.select(F.from_json("value", tracks.schema).alias("r")).select("r.*")
+    assert decoded.count() == tracks.count()
+    assert decoded.exceptAll(tracks).count() == 0 and tracks.exceptAll(decoded).count() == 0
+
+
+def test_sorted_report_is_in_order(spark, mid_root):
+    from sonicat.plans import reports as report_jobs
+
+    rows = [(r.year, r.month) for r in report_jobs.sort_report(spark, mid_root).collect()]
+    key = [(y is not None, y or 0, m is not None, m or 0) for y, m in rows]
+    assert key == sorted(key)
