@@ -8,6 +8,8 @@ so a group only ever holds the copies of one payload within two horizons:
 even a payload repeated throughout the log is split by time. Copies landed
 twice (same partition and offset) are recognised in the same state. State
 is kept in the checkpoint, so a restart resumes without loss or repeats.
+Offsets of a partition are assumed to arrive in order, as from Kafka, and
+every bucket's state is kept, which is exact for messages of any lateness.
 """
 
 import numpy as np
