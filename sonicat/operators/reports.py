@@ -43,13 +43,12 @@ def releases_by_year_month(albums: DataFrame) -> DataFrame:
     return sort_report(release_counts(albums, ["year", "month"]), ["year", "month"])
 
 
-def release_reports(albums: DataFrame) -> dict[str, DataFrame]:
-    """The three release reports from a single scan of ``albums``.
+def reports_from_counts(ym: DataFrame) -> dict[str, DataFrame]:
+    """The three sorted release reports from the (year, month) counts.
 
-    Albums are counted once per (year, month); the yearly and monthly reports
-    are sums over that small table, which is cached for the three uses.
+    The yearly and monthly reports are sums over that small table, so the
+    albums are scanned once when ``ym`` is kept between the three uses.
     """
-    ym = release_counts(albums, ["year", "month"]).cache()
     by_year = ym.groupBy("year").agg(F.sum("count").cast("bigint").alias("count"))
     by_month = ym.groupBy("month").agg(F.sum("count").cast("bigint").alias("count"))
     return {
@@ -59,6 +58,11 @@ def release_reports(albums: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def release_reports(albums: DataFrame) -> dict[str, DataFrame]:
+    """The three release reports of ``albums``."""
+    return reports_from_counts(release_counts(albums, ["year", "month"]))
+
+
 def union_reports(reports: dict[str, DataFrame]) -> DataFrame:
     """The three reports as one table of (report, year, month, count)."""
     parts = []

@@ -58,11 +58,15 @@ RELEASES_BY_YEAR_MONTH_SQL = (
 def write_release_reports(albums: DataFrame, store: Store, mode: str = "overwrite") -> DataFrame:
     """Write the three sorted release reports; return them as one table.
 
-    The default mode replaces the reports, so a rerun leaves them unchanged.
+    The albums are scanned once: the small (year, month) counts are kept
+    while the three reports are written. The default mode replaces the
+    reports, so a rerun leaves them unchanged.
     """
-    reports = rep.release_reports(albums)
+    ym = rep.release_counts(albums, ["year", "month"]).persist()
+    reports = rep.reports_from_counts(ym)
     for name, df in reports.items():
         write_collection(df.coalesce(1), store, rep.REPORT_TABLES[name], mode)
+    ym.unpersist()
     spark = albums.sparkSession
     stored = {
         name: read_collection(spark, store, rep.REPORT_TABLES[name]) for name in reports
