@@ -110,7 +110,9 @@ def connected_components(verts: DataFrame, edges: DataFrame, work: str, max_roun
         labels = nxt
         state.release()
         if changed == 0:
-            return materialize(labels, f"{work}/labels")
+            final = materialize(labels, f"{work}/labels")
+            state.close()
+            return final
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
@@ -148,7 +150,9 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
         state.release(keep_last=3)
         if delta is not None and delta < tol:
             break
-    return materialize(ranks, f"{work}/ranks")
+    final = materialize(ranks, f"{work}/ranks")
+    state.close()
+    return final
 
 
 def reach(seeds: DataFrame, credits: DataFrame, hops: int, work: str) -> DataFrame:

@@ -19,6 +19,8 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sonicat.workspace import materialize
+
 NEIGHBOUR_FEATURES = ("danceability", "energy", "acousticness", "instrumentalness", "liveness", "speechiness")
 SIDES = (0.5, 0.35, 0.25, 0.18, 0.125, 0.09, 0.0625, 0.045, 0.03125, 0.022, 0.015625)
 
@@ -87,26 +89,35 @@ def grid_neighbours(queries: DataFrame, candidates: DataFrame, side: float, k: i
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, cols=NEIGHBOUR_FEATURES, grids: int = 16,
-            per_cell: int = 100, seed: int = 5, max_side: float = 1.0) -> DataFrame:
+            per_cell: int = 100, seed: int = 5, max_side: float = 1.0, work: str | None = None) -> DataFrame:
     """Up to ``k`` nearest candidates (other ids) for each query id.
 
     ``queries`` and ``candidates`` hold ``id`` and the feature columns, all
     non-null. Returns (track_id, rank, neighbour_id, distance). Queries in
     sparse regions that meet fewer than ``k`` candidates are retried with
-    cells twice as wide, up to ``max_side``.
+    cells twice as wide, up to ``max_side``. With ``work``, the result is
+    written there and the intermediate caches are released.
     """
     side = choose_side(candidates, cols, per_cell, seed)
     found = grid_neighbours(queries, candidates, side, k, cols, grids, seed).persist()
+    cached = [found]
     result = found
     while side < max_side:
         full = found.where(F.col("rank") == k).select(F.col("track_id").alias("id"))
         short = queries.join(full, "id", "left_anti").persist()
+        cached.append(short)
         if short.limit(1).count() == 0:
             break
         side = min(side * 2, max_side)
         retry = grid_neighbours(short, candidates, side, k, cols, grids, seed + 1).persist()
+        cached.append(retry)
         kept = result.join(short.select(F.col("id").alias("track_id")), "track_id", "left_anti")
         result = kept.unionByName(retry)
         found = retry
         queries = short
-    return result
+    if work is None:
+        return result
+    final = materialize(result, f"{work}/neighbours")
+    for df in cached:
+        df.unpersist()
+    return final

@@ -51,4 +51,4 @@ def similar_tracks(spark: SparkSession, root: str) -> DataFrame:
     candidates = complete_features(latest.join(listed, "id", "left_semi"))
     feed_ids = catalog_feeds(spark, root).tracks.select("id").distinct()
     queries = candidates.join(feed_ids, "id", "left_semi")
-    return nearest(queries, candidates)
+    return nearest(queries, candidates, work=run_dir(spark, "similar_tracks"))
