@@ -7,6 +7,7 @@ from sonicat.functions.dates import strip_blanks
 from sonicat.functions.records import json_text
 from sonicat.functions.text import title_key
 from sonicat.operators import catalog as cat
+from sonicat.operators.skew import join_skewed
 from sonicat.plans.enrich import album_feed, selected_artists
 from sonicat.plans.oracle_sql import (
     CURRENT_ALBUMS,
@@ -144,7 +145,9 @@ def slice_track_counts(spark: SparkSession, root: str) -> DataFrame:
     credits = cat.distinct_credits(c.artist_albums).join(chosen, "artist_id", "left_semi").join(known, "album_id", "left_semi")
     with_f = c.audio_features.select(F.col("id").alias("_fid")).distinct().withColumn("_f", F.lit(1))
     with_p = c.track_popularity.select(F.col("id").alias("_pid")).distinct().withColumn("_p", F.lit(1))
-    rows = credits.join(cat.distinct_tracks(c.tracks), "album_id", "inner")
+    # At most one credit per selected artist and album: the tracks of a hot
+    # album join a broadcast of its few credits in place.
+    rows = join_skewed(cat.distinct_tracks(c.tracks), credits, "album_id", "inner")
     rows = rows.join(with_f, rows["id"] == with_f["_fid"], "left").join(with_p, rows["id"] == with_p["_pid"], "left")
     per_tracks = rows.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("tracks"), F.count("_f").alias("with_feature"), F.count("_p").alias("with_popularity")

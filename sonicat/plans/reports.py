@@ -7,6 +7,7 @@ from sonicat.functions.dates import parse_release_date as parse_release_date_col
 from sonicat.functions.dates import release_calendar as calendar_columns
 from sonicat.operators import catalog as cat
 from sonicat.operators import reports as rep
+from sonicat.operators.skew import join_skewed
 from sonicat.plans.oracle_sql import (
     CURRENT_ALBUMS,
     CURRENT_FEATURES,
@@ -211,9 +212,10 @@ def artist_catalog_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("albums"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
     listed = c.tracks.select("album_id", F.col("id").alias("track_id")).dropDuplicates()
+    # An album is credited to a few artists, so the tracks of a hot album
+    # join a broadcast of its credits in place.
     per_track = (
-        credits.select("artist_id", "album_id")
-        .join(listed, "album_id", "inner")
+        join_skewed(listed, credits.select("artist_id", "album_id"), "album_id", "inner")
         .groupBy("artist_id")
         .agg(F.countDistinct("track_id").alias("tracks"))
     )
