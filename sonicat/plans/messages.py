@@ -237,3 +237,13 @@ def _projection_sql() -> tuple[str, str]:
 
 
 PROJECT_ALBUMS_SQL, PROJECT_ARTISTS_SQL = _projection_sql()
+
+
+def _decode_sql() -> tuple[str, str]:
+    from sonicat import schemas
+    from sonicat.plans.oracle_sql import decoded_record_sql
+
+    return decoded_record_sql("albums", schemas.ALBUM), decoded_record_sql("artists", schemas.ARTIST)
+
+
+DECODE_ALBUMS_SQL, DECODE_ARTISTS_SQL = _decode_sql()

@@ -74,3 +74,48 @@ SELECT release_year, avg(danceability) AS danceability, avg(energy) AS energy, a
        avg(instrumentalness) AS instrumentalness, avg(liveness) AS liveness, avg(speechiness) AS speechiness
 FROM ({stored_tracks_sql()}) WHERE release_year IS NOT NULL GROUP BY 1
 """
+
+
+def _json_value(node: str, kind) -> str:
+    """SQL decoding JSON ``node`` (a JSON value) as ``kind``.
+
+    ``kind`` is "string", "int", "double", "boolean", a list [element_kind],
+    or a dict of field name to kind for a struct.
+    """
+    if isinstance(kind, dict):
+        fields = ", ".join(f"'{name}': {_json_value(f'json_extract({node}, {chr(39)}$.{name}{chr(39)})', k)}" for name, k in kind.items())
+        return f"(CASE WHEN json_type({node}) = 'OBJECT' THEN {{{fields}}} END)"
+    if isinstance(kind, list):
+        inner = _json_value("x", kind[0])
+        return f"(CASE WHEN json_type({node}) = 'ARRAY' THEN list_transform(json_extract({node}, '$[*]'), lambda x: {inner}) END)"
+    if kind == "string":
+        return (
+            f"(CASE json_type({node}) WHEN 'VARCHAR' THEN json_extract_string({node}, '$') "
+            f"WHEN 'NULL' THEN NULL ELSE {node}::VARCHAR END)"
+        )
+    if kind == "int":
+        return f"(CASE WHEN json_type({node}) IN ('BIGINT', 'UBIGINT') THEN try_cast({node}::VARCHAR AS INTEGER) END)"
+    if kind == "double":
+        return f"(CASE WHEN json_type({node}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN {node}::DOUBLE END)"
+    if kind == "boolean":
+        return f"(CASE WHEN json_type({node}) = 'BOOLEAN' THEN {node}::BOOLEAN END)"
+    raise ValueError(kind)
+
+
+def kind_of(data_type):
+    """The decoding kind of a Spark data type."""
+    from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructType
+
+    if isinstance(data_type, StructType):
+        return {f.name: kind_of(f.dataType) for f in data_type.fields}
+    if isinstance(data_type, ArrayType):
+        return [kind_of(data_type.elementType)]
+    return {StringType: "string", IntegerType: "int", DoubleType: "double", BooleanType: "boolean"}[type(data_type)]
+
+
+def decoded_record_sql(topic: str, schema) -> str:
+    """Messages of ``topic`` decoded field by field against ``schema``, with their position."""
+    fields = ", ".join(
+        f"{_json_value(f'json_extract(j, {chr(39)}$.{f.name}{chr(39)})', kind_of(f.dataType))} AS \"{f.name}\"" for f in schema.fields
+    )
+    return f'SELECT "partition", "offset", {fields} FROM (SELECT "partition", "offset", {json_object("value")} AS j FROM messages WHERE topic = \'{topic}\')'
