@@ -76,17 +76,17 @@ FROM ({stored_tracks_sql()}) WHERE release_year IS NOT NULL GROUP BY 1
 """
 
 
-def _json_value(node: str, kind) -> str:
+def json_value(node: str, kind) -> str:
     """SQL decoding JSON ``node`` (a JSON value) as ``kind``.
 
     ``kind`` is "string", "int", "double", "boolean", a list [element_kind],
     or a dict of field name to kind for a struct.
     """
     if isinstance(kind, dict):
-        fields = ", ".join(f"'{name}': {_json_value(f'json_extract({node}, {chr(39)}$.{name}{chr(39)})', k)}" for name, k in kind.items())
+        fields = ", ".join(f"'{name}': {json_value(f'json_extract({node}, {chr(39)}$.{name}{chr(39)})', k)}" for name, k in kind.items())
         return f"(CASE WHEN json_type({node}) = 'OBJECT' THEN {{{fields}}} END)"
     if isinstance(kind, list):
-        inner = _json_value("x", kind[0])
+        inner = json_value("x", kind[0])
         return f"(CASE WHEN json_type({node}) = 'ARRAY' THEN list_transform(json_extract({node}, '$[*]'), lambda x: {inner}) END)"
     if kind == "string":
         return (
@@ -116,6 +116,6 @@ def kind_of(data_type):
 def decoded_record_sql(topic: str, schema) -> str:
     """Messages of ``topic`` decoded field by field against ``schema``, with their position."""
     fields = ", ".join(
-        f"{_json_value(f'json_extract(j, {chr(39)}$.{f.name}{chr(39)})', kind_of(f.dataType))} AS \"{f.name}\"" for f in schema.fields
+        f"{json_value(f'json_extract(j, {chr(39)}$.{f.name}{chr(39)})', kind_of(f.dataType))} AS \"{f.name}\"" for f in schema.fields
     )
     return f'SELECT "partition", "offset", {fields} FROM (SELECT "partition", "offset", {json_object("value")} AS j FROM messages WHERE topic = \'{topic}\')'
