@@ -134,6 +134,8 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
     # the damping rate) start at zero.
     nodes = out_w.select(F.col("src").alias("v"))
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
     ranks = state.keep(nodes.withColumn("rank", F.lit(1.0 / n)), 0)
     hubs = hot_keys(arcs, "src")
     for step in range(1, max_rounds + 1):

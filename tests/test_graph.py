@@ -60,3 +60,9 @@ def test_pagerank_matches_linear_solve(spark, mid_root):
     rel = max(abs(got[v] - exact[index[v]]) / exact[index[v]] for v in nodes)
     assert rel < 1e-3
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_pagerank_of_an_empty_graph_is_empty(spark, tmp_path):
+    edges = spark.createDataFrame([], "artist_a string, artist_b string, tracks long")
+    ranks = graph.weighted_pagerank(edges, str(tmp_path))
+    assert ranks.count() == 0 and ranks.columns == ["v", "rank"]
