@@ -1,7 +1,7 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches with a 1% relative standard
-deviation; quantiles use Greenwald-Khanna summaries with a rank error of
+Distinct counts use HyperLogLog++ sketches with a 0.5% relative standard
+deviation (about 48 KB per group); quantiles use Greenwald-Khanna summaries with a rank error of
 1/10,000 of the group. Both are merged partially on the map side, so a
 large group never gathers its rows in one task.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sonicat.plans.reports import enriched_tracks
 from sonicat.sources.tables import Catalog
 
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
 
