@@ -1,9 +1,10 @@
 """Approximate aggregates with stated error bounds.
 
 Distinct counts use HyperLogLog++ sketches with a 0.5% relative standard
-deviation (about 48 KB per group); quantiles use Greenwald-Khanna summaries with a rank error of
-1/10,000 of the group. Both are merged partially on the map side, so a
-large group never gathers its rows in one task.
+deviation (about 48 KB per group); quantiles use Greenwald-Khanna
+summaries with a rank error of 1/10,000 of the group. Both are merged
+partially on the map side, so a large group never gathers its rows in one
+task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
