@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonicat.llm.frames import unused, with_columns
 from sonicat.llm.textbytes import ALPHANUMERIC, LOWER, RangeHashes, slices, word_hashes, windows, words
 from sonicat.workspace import materialize, run_dir
 
@@ -119,24 +120,16 @@ def _scan(window_set, text: str, names: tuple[str, str, str]):
     return scan
 
 
-def _unused(docs: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def _found(docs: DataFrame, benchmark: DataFrame, text: str, item: str, item_text: str, size: int) -> tuple[DataFrame, tuple[str, str, str]]:
     spark = docs.sparkSession
-    names = tuple(_unused(docs, name) for name in ("n_words", "hit_runs", "item_ids"))
+    names = tuple(unused(docs, name) for name in ("n_words", "hit_runs", "item_ids"))
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).where("item is not null")
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-total // BLOCK_BYTES))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         known = spark.sparkContext.broadcast(WindowSet([(row["item"], row["text"]) for row in rows], size))
-        own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in names)
-        schema = f"{own}, {names[0]} bigint, {names[1]} array<bigint>, {names[2]} array<string>"
+        schema = with_columns(docs.drop(*names), **dict(zip(names, ("bigint", "array<bigint>", "array<string>"), strict=True)))
         docs = docs.mapInArrow(_scan(known, text, names), schema)
         if block < blocks - 1:
             docs = materialize(docs, f"{run_dir(spark, 'decontaminate')}/block-{block}")
@@ -190,8 +183,8 @@ def remove_contamination(
     whose whole text is benchmark text keep what lies around its words.
     """
     found, (count, hit, items) = _found(docs, benchmark, text, item, item_text, size)
-    clean = [f"`{f.name}` {'bigint' if f.name == chars else f.dataType.simpleString()}" for f in docs.schema]
-    return found.drop(count, items).mapInArrow(_cut_runs(text, hit, chars), ", ".join(clean))
+    size_of = {chars: "bigint"} if chars in docs.columns else {}
+    return found.drop(count, items).mapInArrow(_cut_runs(text, hit, chars), with_columns(docs, **size_of))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", size: int = WINDOW_WORDS) -> DataFrame:

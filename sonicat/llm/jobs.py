@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicat.llm import decontaminate, packing, tokenfiles
+from sonicat.llm import decontaminate, hamming, language, licenses, markov, packing, quality, tokenfiles
 from sonicat.llm.tokens import tokenizer_file
 from sonicat.workspace import run_dir
 
 
+#: Documents whose quality score is lower are rejected.
+KEEP_SCORE = 0.3
+
+
+def _remainder(parts: int):
+    """Which of ``parts`` equal shares a document falls into, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -40,3 +49,51 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     listed = tokenfiles.write_token_files(docs, run_dir(spark, "tokens"), tokenizer_file())
     read = tokenfiles.read_token_files(spark, listed, id_type=docs.schema["doc_id"].dataType.simpleString())
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document's text is of good quality, learned from four fifths of the labelled ones."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    held_out = _remainder(5) == 0
+    model = quality.train(docs, labels.where(~held_out))
+    scored = quality.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learned from three quarters of those that name theirs."""
+    docs = table(spark, root, "documents")
+    held_out = _remainder(4) == 2
+    model = language.train(docs.where(~held_out))
+    named = language.identify(docs.select("doc_id", "text"), model)
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document names, word for word or in a notice with typing errors."""
+    found = licenses.find_notices(table(spark, root, "documents"))
+    sure = F.transform("notices", lambda x: 1 - x["errors"] / (x["end"] - x["start"]))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        joined("phrases.label").alias("base_labels"),
+        joined(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(sure), F.lit(0.0))).alias("score"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors whose binary codes are nearest to those of every hundredth vector."""
+    codes = hamming.binary_codes(table(spark, root, "embeddings"))
+    return hamming.nearest_codes(codes, codes.where(F.col("vec_id") % 100 == 0))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is, word by word and under a hidden Markov model of nine tenths of the documents."""
+    docs = table(spark, root, "documents")
+    scored = markov.score_texts(docs, _remainder(10) != 0)
+    return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
