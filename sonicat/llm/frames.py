@@ -1,6 +1,7 @@
 """Schemas of frames that keep their own columns next to new ones."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 
@@ -17,3 +18,12 @@ def unused(docs: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+#: Rows of a few numbers each that every task may hold.
+BROADCAST_ROWS = 500_000
+
+
+def light(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, marked for broadcast where it has at most ``rows`` rows; counting them should be cheap."""
+    return broadcast(df) if df.limit(rows + 1).count() <= rows else df

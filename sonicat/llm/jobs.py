@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicat.llm import decontaminate, hamming, language, licenses, markov, packing, quality, tokenfiles
+from sonicat.llm import decontaminate, hamming, language, licenses, markov, neardup, packing, quality, tokenfiles
 from sonicat.llm.tokens import tokenizer_file
 from sonicat.workspace import run_dir
 
@@ -97,3 +97,8 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     scored = markov.score_texts(docs, _remainder(10) != 0)
     return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
+    return neardup.near_duplicates(table(spark, root, "documents"))

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sonicat.llm.frames import light
 from sonicat.llm.tokens import Encoder, tokenizer_text
 from sonicat.workspace import materialize, run_dir
 
@@ -28,8 +29,6 @@ SEQUENCE = 1024
 WINDOW = 256
 #: Sources beyond this number share queues, by a hash of their names.
 QUEUES = 1024
-#: Rows of (queue, partition) token counts that may be broadcast.
-BROADCAST_ROWS = 200_000
 
 
 class Phase:
@@ -136,8 +135,7 @@ def pack(
     weights = tokens if targets is None else np.array([targets.get(q[1:], 1.0) for q in names], dtype=float)
     plan = phases(tokens, weights, sequence * window)
     number = {queue: k for k, queue in enumerate(names)}
-    if bases.count() <= BROADCAST_ROWS:
-        bases = F.broadcast(bases)
+    bases = light(bases)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
