@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicat.llm import decontaminate, hamming, language, licenses, markov, neardup, packing, quality, tokenfiles
+from sonicat.llm import decontaminate, hamming, language, licenses, markov, neardup, packing, quality, repeats, tokenfiles
 from sonicat.llm.tokens import tokenizer_file
 from sonicat.workspace import run_dir
 
@@ -102,3 +102,10 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
     return neardup.near_duplicates(table(spark, root, "documents"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats strings of 100 bytes from earlier in the corpus, and what is left of it."""
+    found = repeats.repeated_spans(table(spark, root, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
