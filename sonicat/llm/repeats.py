@@ -301,7 +301,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", char
     """
     work = run_dir(docs.sparkSession, "repeats")
     rows, row = _numbered(docs, id, text, work)
-    runs = unused(rows, "runs")
+    runs, names = unused(rows, "runs"), docs.columns
     found = find_repeats(rows, row, text, work, length).select(F.col("row").alias(row), F.col("runs").alias(runs))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,7 +314,6 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", char
             new = {text: pa.array(texts, pa.string())}
             if chars:
                 new[chars] = pa.array([None if t is None else len(t) for t in texts], pa.int64())
-            names = docs.columns
             yield pa.RecordBatch.from_arrays([new.get(name, batch[name]) for name in names], names=names)
 
     size_of = {chars: "bigint"} if chars in docs.columns else {}
