@@ -27,7 +27,7 @@ from sonicat.workspace import materialize, run_dir
 LENGTH = 100
 GRAM = 32
 #: Bytes whose suffixes are sorted at a time, unless a single anchor has more.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 _PLACE = 23
 _PIECE = 1 << 22
 
