@@ -1,7 +1,7 @@
 """Schemas of frames that keep their own columns next to new ones."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast
+from pyspark.sql.functions import broadcast, expr
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 
@@ -20,10 +20,11 @@ def unused(docs: DataFrame, name: str) -> str:
     return name
 
 
-#: Rows of a few numbers each that every task may hold.
-BROADCAST_ROWS = 500_000
+#: Entries of a few numbers each that every task may hold, about 50 MB.
+BROADCAST_ENTRIES = 1_500_000
 
 
-def light(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df``, marked for broadcast where it has at most ``rows`` rows; counting them should be cheap."""
-    return broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def light(df: DataFrame, entries: str = "1") -> DataFrame:
+    """``df``, marked for broadcast where it has few enough ``entries`` (an expression per row); counting them should be cheap."""
+    total = df.agg(expr(f"coalesce(sum({entries}), 0)")).first()[0]
+    return broadcast(df) if total <= BROADCAST_ENTRIES else df

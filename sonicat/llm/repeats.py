@@ -218,7 +218,7 @@ def _numbered(docs: DataFrame, id: str, text: str, work: str) -> tuple[DataFrame
 
 
 def find_repeats(docs: DataFrame, row: str, text: str, work: str, length: int = LENGTH) -> DataFrame:
-    """Per text with repeats: its ``row`` number and ``runs`` of windows (``start``, ``count``) that start earlier as well."""
+    """Per text with repeats: its ``row`` number and ``spans``, start and end of each run of repeated bytes, one after another."""
     rows = docs.select(F.col(row).cast("bigint").alias("row"), F.col(text).alias("text"))
     kinds = "anchor bigint, bytes bigint, row bigint, start int, count int, repeat boolean"
     runs = rows.mapInArrow(_find_runs(length), kinds)
@@ -241,25 +241,38 @@ def find_repeats(docs: DataFrame, row: str, text: str, work: str, length: int =
                 pieces = pa.array([texts[i][a : a + n - 1 + length] for i, a, n in ranges], pa.binary())
                 yield pa.RecordBatch.from_arrays([anchor, some["row"].take(pa.array(of)), start, count, pieces], names=["anchor", "row", "start", "count", "text"])
 
-    pieces = rows.join(light(asked), "row").select("row", "text", "runs").mapInArrow(cut, "anchor bigint, row bigint, start int, count int, text binary")
+    pieces = rows.join(light(asked, "size(runs)"), "row").select("row", "text", "runs").mapInArrow(cut, "anchor bigint, row bigint, start int, count int, text binary")
     sorted_out = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sort_shards(length), "row bigint, start int, count int")
     both = sifted.where("repeat").select("row", "start", "count").unionByName(sorted_out)
-    return materialize(both.groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("runs")), f"{work}/repeats")
+    listed = both.groupBy("row").agg(F.collect_list("start").alias("start"), F.collect_list("count").alias("count"))
+    return materialize(listed.mapInArrow(_join_runs(length), "row bigint, spans array<int>"), f"{work}/repeats")
 
 
-def _removed(runs, size: int, length: int) -> list[tuple[int, int]]:
-    """Byte ranges that the runs' windows cover, joined where they touch."""
-    found: list[tuple[int, int]] = []
-    for start, end in sorted((r["start"], r["start"] + r["count"] - 1 + length) for r in runs or ()):
-        if found and start <= found[-1][1]:
-            found[-1] = found[-1][0], max(end, found[-1][1])
-        else:
-            found.append((start, end))
-    return found
-
+def _join_runs(length: int):
+    """The byte ranges that runs of windows cover, joined where they touch."""
 
-def _kept(raw: bytes, removed: list[tuple[int, int]]) -> bytes:
-    edges = [0, *(edge for span in removed for edge in span), len(raw)]
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            of = np.repeat(np.arange(len(batch)), pa.compute.list_value_length(batch["start"]).to_numpy())
+            start, count = (batch[name].flatten().to_numpy().astype(np.int64) for name in ("start", "count"))
+            order = np.lexsort((start, of))
+            of, start, end = of[order], start[order], (start + count - 1 + length)[order]
+            # Rows lie one after another on a common line, with a gap between them.
+            shift = of * (int(end.max()) + 2)
+            reach = np.maximum.accumulate(end + shift)
+            first = np.flatnonzero(np.insert(start[1:] + shift[1:] > reach[:-1], 0, True))
+            last = np.append(first[1:], len(of)) - 1
+            edges = np.stack([start[first], reach[last] - shift[last]], axis=1).ravel().astype(np.int32)
+            offsets = 2 * np.searchsorted(of[first], np.arange(len(batch) + 1))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(edges))], names=["row", "spans"])
+
+    return join
+
+
+def _kept(raw: bytes, spans: list[int]) -> bytes:
+    edges = [0, *spans, len(raw)]
     return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
@@ -280,12 +293,12 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
             for k in range(0, len(batch), 1000):
                 some = batch.slice(k, 1000)
                 texts = [(t or "").encode() for t in some["text"].to_pylist()]
-                spans = [_removed(runs, len(t), length) for t, runs in zip(texts, some["runs"].to_pylist(), strict=True)]
+                spans = [s or [] for s in some["spans"].to_pylist()]
                 kept = [_kept(t, s) for t, s in zip(texts, spans, strict=True)]
-                listed = pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], _SPANS)
+                listed = pa.array([[{"start": a, "end": b} for a, b in zip(s[::2], s[1::2], strict=True)] for s in spans], _SPANS)
                 yield pa.RecordBatch.from_arrays([some["id"], pa.array([len(t) for t in texts], pa.int64()), listed, pa.array(kept, pa.binary())], names=[id, "n_bytes", "removed", "kept"])
 
-    joined = rows.join(light(found), row, "left").select("id", "text", "runs")
+    joined = rows.join(light(found, "size(spans)"), row, "left").select("id", "text", "spans")
     kind = docs.schema[id].dataType.simpleString()
     return joined.mapInArrow(describe, f"`{id}` {kind}, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
 
@@ -301,28 +314,32 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", char
     """
     work = run_dir(docs.sparkSession, "repeats")
     rows, row = _numbered(docs, id, text, work)
-    runs, names = unused(rows, "runs"), docs.columns
-    found = find_repeats(rows, row, text, work, length).select(F.col("row").alias(row), F.col("runs").alias(runs))
+    spans, names = unused(rows, "spans"), docs.columns
+    found = find_repeats(rows, row, text, work, length).select(F.col("row").alias(row), F.col("spans").alias(spans))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch[text].to_pylist()
-            for k, listed in enumerate(batch[runs].to_pylist()):
+            for k, listed in enumerate(batch[spans].to_pylist()):
                 if listed:
                     raw = texts[k].encode()
-                    texts[k] = _kept(raw, [_whole_characters(raw, a, b) for a, b in _removed(listed, len(raw), length)]).decode()
+                    texts[k] = _kept(raw, _whole_characters(raw, listed)).decode()
             new = {text: pa.array(texts, pa.string())}
             if chars:
                 new[chars] = pa.array([None if t is None else len(t) for t in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([new.get(name, batch[name]) for name in names], names=names)
 
     size_of = {chars: "bigint"} if chars in docs.columns else {}
-    return rows.join(light(found), row, "left").select(*docs.columns, runs).mapInArrow(clean, with_columns(docs, **size_of))
-
-
-def _whole_characters(raw: bytes, start: int, end: int) -> tuple[int, int]:
-    while start < end and raw[start] & 0xC0 == 0x80:
-        start += 1
-    while end > start and end < len(raw) and raw[end] & 0xC0 == 0x80:
-        end -= 1
-    return start, end
+    return rows.join(light(found, f"size(`{spans}`)"), row, "left").select(*docs.columns, spans).mapInArrow(clean, with_columns(docs, **size_of))
+
+
+def _whole_characters(raw: bytes, spans: list[int]) -> list[int]:
+    """The spans without the bytes of characters that they hold only in part."""
+    found = []
+    for start, end in zip(spans[::2], spans[1::2], strict=True):
+        while start < end and raw[start] & 0xC0 == 0x80:
+            start += 1
+        while start < end < len(raw) and raw[end] & 0xC0 == 0x80:
+            end -= 1
+        found += [start, end]
+    return found
