@@ -33,9 +33,9 @@ SIMILARITY = (85, 100)
 HASHES = 64
 TREES = 4
 BRANCHES = 2
-DEPTH = 5
+DEPTH = 3
 #: Classes in a node that is compared exhaustively.
-NODE = 400
+NODE = 1000
 #: Shingles (8 bytes each) that one task compares at a time.
 BLOCK_SHINGLES = 4_000_000
 
