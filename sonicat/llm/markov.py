@@ -25,7 +25,7 @@ ROUNDS = 5
 SYMBOLS = 4096
 #: Words whose counts every task holds; the others' are joined.
 COMMON = 400_000
-#: Texts are cut into sequences of so many words for training, not for scoring.
+#: Texts are cut into sequences of so many words, a power of two, for training but not for scoring.
 TRAINING_WORDS = 512
 #: Added to every word's count, and once for all words that training lacks.
 SMOOTHING = 0.1
@@ -140,15 +140,18 @@ class Chain:
 
 
 def _sequences(flat: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The texts' symbols as rows of equal length: full sequences first, then what is left, grouped by length."""
+    """The texts' symbols as rows of equal length: ``TRAINING_WORDS``, and smaller powers of two for what is left of a text."""
     begins = np.cumsum(sizes) - sizes
-    counts = -(-sizes // TRAINING_WORDS)
-    at = np.repeat(begins, counts) + TRAINING_WORDS * (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
-    lengths = np.minimum(np.repeat(begins + sizes, counts) - at, TRAINING_WORDS)
-    for length in np.unique(lengths).tolist():
-        same = at[lengths == length]
-        for k in range(0, len(same), 1024):
-            yield flat[same[k : k + 1024, None] + np.arange(length)]
+    counts = sizes // TRAINING_WORDS
+    steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    length, at = TRAINING_WORDS, np.repeat(begins, counts) + TRAINING_WORDS * steps
+    while length:
+        for k in range(0, len(at), 1024):
+            yield flat[at[k : k + 1024, None] + np.arange(length)]
+        length //= 2
+        if length:
+            some = sizes & length > 0
+            at = begins[some] + sizes[some] // (2 * length) * (2 * length)
 
 
 def score_texts(
