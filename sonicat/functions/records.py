@@ -26,8 +26,8 @@ def narrow(schema: StructType, fields: Iterable[str] | None) -> StructType:
 
 
 def decode_value(value: Column, schema: StructType) -> Column:
-    """Parse a UTF-8 JSON message value against ``schema``."""
-    return F.from_json(value.cast("string"), schema, STRICT_JSON)
+    """Parse a UTF-8 JSON message value against ``schema``; null unless the value is one JSON object."""
+    return F.when(message_problem(value).isNull(), F.from_json(value.cast("string"), schema, STRICT_JSON))
 
 
 def decode(messages: DataFrame, schema: StructType, fields=None, keep=()) -> DataFrame:
@@ -66,15 +66,16 @@ def message_problem(value: Column) -> Column:
 
     'empty' for a null or zero-byte value, 'invalid_json' for bytes that are
     not valid UTF-8 JSON, 'not_object' for valid JSON other than an object.
-    Wrapping the text in brackets makes trailing garbage or a second value
-    fail the parse, so exactly one well-formed value must be present.
+    The text is parsed inside brackets and inside braces, which makes trailing
+    text or a second value fail: a surplus closing mark can end only one of them.
     """
     text = value.cast("string")
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    braced = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "map<string,string>", STRICT_JSON)
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_json"))
-        .when(wrapped.isNull() | (F.size(wrapped) != 1), F.lit("invalid_json"))
+        .when(wrapped.isNull() | (F.size(wrapped) != 1) | braced.isNull(), F.lit("invalid_json"))
         .when(~text.rlike(r"^\s*\{"), F.lit("not_object"))
     )
 

@@ -152,6 +152,8 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
         state.release(keep_last=3)
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
     final = materialize(ranks, f"{work}/ranks")
     state.close()
     return final

@@ -17,6 +17,7 @@ from sonicat.plans.oracle_sql import (
     GENRE_ARTISTS,
     SLICE_ARTISTS,
 )
+from sonicat.schemas import FEATURE_FIELDS
 from sonicat.sources.stores import Store, merge_by_key
 from sonicat.sources.tables import Catalog
 from sonicat.workspace import run_dir
@@ -84,12 +85,12 @@ def attach_features(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct track row with its latest audio-feature record, flattened."""
     c = Catalog(spark, root)
     rows = cat.attach_features(cat.distinct_tracks(c.tracks), c.audio_features)
-    flat = [F.col(f"feature.{f}").alias(f) for f in ("danceability", "energy", "key", "tempo", "instrumentalness")]
+    flat = [F.col(f"feature.{f}").alias(f) for f in FEATURE_FIELDS]
     return rows.select("id", "album_id", *flat, F.col("feature").isNotNull().alias("has_feature"))
 
 
 ATTACH_FEATURES_SQL = f"""
-SELECT t.id, t.album_id, f.danceability, f.energy, f.key, f.tempo, f.instrumentalness, f.id IS NOT NULL AS has_feature
+SELECT t.id, t.album_id, {", ".join(f"f.{field}" for field in FEATURE_FIELDS)}, f.id IS NOT NULL AS has_feature
 FROM ({DISTINCT_TRACKS}) t LEFT JOIN ({CURRENT_FEATURES}) f ON f.id = t.id
 """
 

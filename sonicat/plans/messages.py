@@ -35,12 +35,9 @@ def decode_artists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_track_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every tracks message decoded into an enriched track record, flattened."""
+    """Every tracks message decoded into an enriched track record, with its position."""
     decoded = decode_tracks(_topic(spark, root, "tracks"), keep=POSITION)
-    return decoded.select(
-        *POSITION, "record.id", "record.name", "record.popularity", "record.release_year",
-        F.col("record.feature.danceability").alias("danceability"), F.col("record.feature.instrumentalness").alias("instrumentalness"),
-    )
+    return decoded.select(*POSITION, "record.*")
 
 
 def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +116,7 @@ def feature_report(spark: SparkSession, root: str) -> DataFrame:
     """Yearly means of six features over the stored track messages; written as a table."""
     store = Store("parquet", run_dir(spark, "feature_report"))
     stored = stored_rows(_topic(spark, root, "tracks"), "tracks")
-    write_collection(feature_means_by_year(stored).coalesce(1), store, "FeatureMeansByYear", "overwrite")
+    write_collection(feature_means_by_year(stored).repartition(1), store, "FeatureMeansByYear", "overwrite")
     return read_collection(spark, store, "FeatureMeansByYear")
 
 
@@ -169,10 +166,9 @@ def _rebuild_stores_sql() -> str:
 REBUILD_STORES_SQL = _rebuild_stores_sql()
 
 
-def _track_message_sql() -> tuple[str, str, str]:
+def _track_message_sql() -> tuple[str, str]:
     from sonicat.plans.oracle_sql import CURRENT_ALBUMS, CURRENT_POPULARITY, FEATURE_MEANS_OF_STORED_TRACKS, stored_tracks_sql
 
-    decoded = f"SELECT \"partition\", \"offset\", id, name, popularity, release_year, danceability, instrumentalness FROM ({stored_tracks_sql()})"
     reconcile = f"""
 WITH s AS (SELECT * FROM ({stored_tracks_sql()}) WHERE id IS NOT NULL AND id IN (SELECT id FROM tracks)
            QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, "partition" DESC, "offset" DESC) = 1),
@@ -183,10 +179,10 @@ SELECT s.id, s.popularity AS stored_popularity, c.catalog_popularity, s.release_
 FROM s JOIN c ON c.id = s.id
 WHERE s.popularity IS DISTINCT FROM c.catalog_popularity OR s.release_year IS DISTINCT FROM c.catalog_release_year
 """
-    return decoded, reconcile, FEATURE_MEANS_OF_STORED_TRACKS
+    return reconcile, FEATURE_MEANS_OF_STORED_TRACKS
 
 
-DECODE_TRACKS_SQL, RECONCILE_TRACKS_SQL, FEATURE_REPORT_SQL = _track_message_sql()
+RECONCILE_TRACKS_SQL, FEATURE_REPORT_SQL = _track_message_sql()
 
 
 def _quarantine_sql() -> str:
@@ -214,20 +210,7 @@ def project_artists(spark: SparkSession, root: str) -> DataFrame:
 
 def project_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Track messages decoded and expanded by one level, as the track store keeps them."""
-    stored = stored_rows(_topic(spark, root, "tracks"), "tracks")
-    return stored.select(
-        "id", "name", "popularity", "release_year",
-        F.col("feature.danceability").alias("danceability"), F.col("feature.instrumentalness").alias("instrumentalness"),
-    )
-
-
-def _project_tracks_sql() -> str:
-    from sonicat.plans.oracle_sql import stored_tracks_sql
-
-    return f"SELECT id, name, popularity, release_year, danceability, instrumentalness FROM ({stored_tracks_sql()})"
-
-
-PROJECT_TRACKS_SQL = _project_tracks_sql()
+    return stored_rows(_topic(spark, root, "tracks"), "tracks")
 
 
 def _projection_sql() -> tuple[str, str]:
@@ -239,11 +222,12 @@ def _projection_sql() -> tuple[str, str]:
 PROJECT_ALBUMS_SQL, PROJECT_ARTISTS_SQL = _projection_sql()
 
 
-def _decode_sql() -> tuple[str, str]:
+def _decode_sql() -> tuple[str, str, str]:
     from sonicat import schemas
     from sonicat.plans.oracle_sql import decoded_record_sql
 
-    return decoded_record_sql("albums", schemas.ALBUM), decoded_record_sql("artists", schemas.ARTIST)
+    return decoded_record_sql("albums", schemas.ALBUM), decoded_record_sql("artists", schemas.ARTIST), decoded_record_sql("tracks", schemas.TRACK)
 
 
-DECODE_ALBUMS_SQL, DECODE_ARTISTS_SQL = _decode_sql()
+DECODE_ALBUMS_SQL, DECODE_ARTISTS_SQL, DECODE_TRACKS_SQL = _decode_sql()
+PROJECT_TRACKS_SQL = f'SELECT * EXCLUDE ("partition", "offset") FROM ({DECODE_TRACKS_SQL})'

@@ -16,6 +16,7 @@ from sonicat.plans.oracle_sql import (
     GENRE_ARTISTS,
     parsed_date,
 )
+from sonicat.schemas import FEATURE_FIELDS
 from sonicat.sources.stores import Store, read_collection, write_collection
 from sonicat.sources.tables import Catalog
 from sonicat.workspace import run_dir
@@ -142,7 +143,7 @@ def explicit_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     return tracks.groupBy("release_year").agg(
         F.count(F.lit(1)).alias("tracks"),
         F.count(F.when(F.col("explicit"), 1)).alias("explicit"),
-        (F.count(F.when(F.col("explicit"), 1)) / F.count("explicit")).alias("share"),
+        F.try_divide(F.count(F.when(F.col("explicit"), 1)), F.count("explicit")).alias("share"),
     )
 
 
@@ -262,10 +263,10 @@ SORT_REPORT_SQL = RELEASES_BY_YEAR_MONTH_SQL
 def dated_track_features(spark: SparkSession, root: str) -> DataFrame:
     """Enriched catalog tracks that have a release year, with their features flattened."""
     dated = rep.dated_track_features(enriched_tracks(spark, root))
-    return dated.select("release_year", *[F.col(f"feature.{f}").alias(f) for f in ("danceability", "energy", "instrumentalness")])
+    return dated.select("release_year", *[F.col(f"feature.{f}").alias(f) for f in FEATURE_FIELDS])
 
 
 DATED_TRACK_FEATURES_SQL = f"""
-SELECT t.release_year, f.danceability, f.energy, f.instrumentalness
+SELECT t.release_year, {", ".join(f"f.{field}" for field in FEATURE_FIELDS)}
 FROM ({_YEARED_TRACKS}) t LEFT JOIN ({CURRENT_FEATURES}) f ON f.id = t.id WHERE t.release_year IS NOT NULL
 """

@@ -85,24 +85,10 @@ FEATURE = _struct(
     ("time_signature", IntegerType()),
 )
 
-# The fourteen listing fields of a track, followed by the three enrichment fields.
-TRACK_LISTING_FIELDS = (
-    "artists",
-    "available_markets",
-    "disc_number",
-    "duration_ms",
-    "explicit",
-    "external_urls",
-    "href",
-    "id",
-    "is_local",
-    "name",
-    "preview_url",
-    "track_number",
-    "type",
-    "uri",
-)
+# A lookup's fields apart from the id of the track that it describes.
+FEATURE_FIELDS = tuple(name for name in FEATURE.fieldNames() if name != "id")
 
+# The fourteen listing fields of a track, followed by the three enrichment fields.
 TRACK = _struct(
     ("artists", ArrayType(CREDIT)),
     ("available_markets", ArrayType(StringType())),
@@ -133,8 +119,6 @@ MESSAGE_LOG = _struct(
     ("value", BinaryType()),
 )
 
-ENTITY_SCHEMAS = {"albums": ALBUM, "artists": ARTIST, "tracks": TRACK}
-
 # The six audio features averaged by the yearly feature reports.
 REPORT_FEATURES = (
     "danceability",

@@ -115,8 +115,9 @@ def merge_by_key(spark: SparkSession, store: Store, name: str, updates: DataFram
     if exists:
         current = read_collection(spark, store, name)
         if store.is_files:
-            touched = updates.select(MERGE_PART).distinct()
-            current = current.join(touched, MERGE_PART, "left_semi")
+            # One value per partition, so the list is short; as literals they prune the scan.
+            touched = [row[0] for row in updates.select(MERGE_PART).distinct().collect()]
+            current = current.where(F.col(MERGE_PART).isin(touched))
         elif MERGE_PART not in current.columns:
             current = current.withColumn(MERGE_PART, part)
         merged = current.select(*updates.columns).unionByName(updates)
