@@ -17,7 +17,15 @@ def _remainder(parts: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
+#: Rows that Spark hands to Python at a time; its own default suits short rows, not texts.
+BATCH_ROWS = 1500
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table below ``root``. Also limits the session's Arrow batches to ``BATCH_ROWS`` rows, to keep texts in memory few."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(setting)) > BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -74,18 +74,19 @@ def fit_hinge(rows: list[np.ndarray], good: np.ndarray, scale: np.ndarray, cost:
     """Weights of the squared-hinge linear model, by dual coordinate descent; the last is the bias."""
     signs = np.where(good, 1.0, -1.0)
     share = max(good.mean(), 1e-9), max(1 - good.mean(), 1e-9)
-    values = [scale[found] / max(np.linalg.norm(scale[found]), 1e-9) for found in rows]
+    norms = [max(float(np.linalg.norm(scale[found])), 1e-9) for found in rows]
     weights, bias, dual = np.zeros(len(scale)), 0.0, np.zeros(len(rows))
     # Both classes weigh the same in the fit; the curve brings their true shares back.
     ease = np.where(good, share[0], share[1]) / cost
     order = np.random.default_rng(seed)
     for _ in range(rounds):
         for i in order.permutation(len(rows)).tolist():
-            margin = signs[i] * (weights[rows[i]] @ values[i] + bias)
+            values = scale[rows[i]] / norms[i]
+            margin = signs[i] * (weights[rows[i]] @ values + bias)
             new = max(0.0, dual[i] - (margin - 1 + ease[i] * dual[i]) / (2 + ease[i]))
             step = (new - dual[i]) * signs[i]
             if step:
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * values
                 bias += step
                 dual[i] = new
     return np.append(weights, bias)
