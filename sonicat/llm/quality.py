@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sonicat.llm.frames import with_columns
 from sonicat.llm.textbytes import NOT_SPACE, mix64, slices, word_hashes, words
 
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 GRAM_BYTES = (1, 2, 3, 4)
 _BITS = 18
 _SIZE = 1 << _BITS
@@ -39,7 +39,7 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
 
 def features(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted numbers of its text's byte n-grams and repeat patterns), hashed to ``_BITS`` bits."""
-    for part in slices(column, 1 << 19):
+    for part in slices(column, 1 << 18):
         data = np.concatenate([part.data, np.zeros(max(GRAM_BYTES), dtype=np.uint8)]).astype(np.uint64)
         grams, code = [], np.zeros(len(part.data), dtype=np.uint64)
         for k in range(max(GRAM_BYTES)):

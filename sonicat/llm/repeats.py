@@ -27,7 +27,7 @@ from sonicat.workspace import materialize, run_dir
 LENGTH = 100
 GRAM = 32
 #: Bytes whose suffixes are sorted at a time, unless a single anchor has more.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 _PLACE = 23
 _PIECE = 1 << 22
 
@@ -188,8 +188,8 @@ def _sort_shards(length: int):
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
-            for k in range(0, len(batch), 2000):
-                some = batch.slice(k, 2000)
+            for k in range(0, len(batch), 500):
+                some = batch.slice(k, 500)
                 anchors = some["anchor"].to_numpy()
                 if size > SHARD_BYTES:
                     before = waiting[-1]["anchor"][len(waiting[-1]) - 1].as_py()
