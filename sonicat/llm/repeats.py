@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sonicat.llm.frames import light, unused, with_columns
 from sonicat.llm.suffixes import sorted_suffixes
-from sonicat.llm.textbytes import Slice, byte_hashes, mix64, slices
+from sonicat.llm.textbytes import Slice, byte_hashes, mix64, release_memory, slices
 from sonicat.workspace import materialize, run_dir
 
 LENGTH = 100
@@ -178,6 +178,7 @@ def _sort_shards(length: int):
         begins = np.cumsum(counts) - counts
         repeated = _repeated_windows(texts, begins, length)
         run = np.repeat(np.arange(len(rows)), counts)
+        release_memory()
         opens = repeated & np.insert(~repeated[:-1] | (run[1:] != run[:-1]), 0, True)
         closes = repeated & np.append(~repeated[1:] | (run[1:] != run[:-1]), True)
         first, last = np.flatnonzero(opens), np.flatnonzero(closes)

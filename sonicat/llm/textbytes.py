@@ -9,6 +9,7 @@ Hashes are 64-bit polynomials of the bytes, mixed at the end. They only ever
 select candidates or group equal strings whose number is far below 2**32.
 """
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,6 +67,14 @@ class RangeHashes:
         return mix64((self.sums[ends] - self.sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on between tasks, and the C library would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def byte_hashes(data: np.ndarray) -> RangeHashes:
     return RangeHashes(_BYTE_VALUES[data])
 
@@ -96,6 +105,7 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
         last = min(last, len(column))
         yield Slice(first, last, raw[at[first] : at[last]], at[first : last + 1] - at[first])
         first = last
+    release_memory()
 
 
 @dataclass
