@@ -96,6 +96,12 @@ def distinct_credits(artist_albums: DataFrame) -> DataFrame:
     return artist_albums.select("artist_id", "album_id").dropDuplicates()
 
 
+def credits_of(artists: DataFrame, artist_albums: DataFrame) -> DataFrame:
+    """Distinct credits of the given artists, cut to them before repeats are dropped."""
+    chosen = artists.select(F.col("id").alias("artist_id"))
+    return distinct_credits(artist_albums.join(chosen, "artist_id", "left_semi"))
+
+
 def albums_of_artists(artists: DataFrame, artist_albums: DataFrame, albums: DataFrame) -> DataFrame:
     """One row per given artist and credited album found in ``albums``.
 
@@ -103,8 +109,7 @@ def albums_of_artists(artists: DataFrame, artist_albums: DataFrame, albums: Data
     hold one row per id (see ``current_albums``). A shared album repeats once
     per credited artist.
     """
-    chosen = artists.select(F.col("id").alias("artist_id"))
-    credits = distinct_credits(artist_albums).join(chosen, "artist_id", "left_semi")
+    credits = credits_of(artists, artist_albums)
     return credits.join(albums.withColumnRenamed("id", "album_id"), "album_id", "inner")
 
 
@@ -113,15 +118,16 @@ def distinct_tracks(tracks: DataFrame) -> DataFrame:
     return tracks.dropDuplicates()
 
 
-def tracks_of_albums(albums: DataFrame, tracks: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def tracks_of_albums(albums: DataFrame, tracks: DataFrame, hot_rows: int = HOT_ROWS, heavy=None) -> DataFrame:
     """Every listed track of a known album, carrying the album's release date.
 
     ``albums`` holds one row per id. One album may hold a large share of all
     tracks: its tracks join a broadcast of its single album row in place,
-    and only the other tracks are shuffled by album.
+    and only the other tracks are shuffled by album. ``heavy`` may name such
+    albums, which the raw listing tells without dropping its repeats first.
     """
     dates = albums.select(F.col("id").alias("album_id"), "release_date")
-    return join_skewed(tracks, dates, "album_id", "inner", hot_rows)
+    return join_skewed(tracks, dates, "album_id", "inner", hot_rows, heavy)
 
 
 def feature_lookup(audio_features: DataFrame) -> DataFrame:
@@ -152,11 +158,11 @@ def attach_popularity(tracks: DataFrame, track_popularity: DataFrame) -> DataFra
     return tracks.join(lookup, tracks["id"] == lookup["_pid"], "left").drop("_pid")
 
 
-def with_release_year(tracks: DataFrame, albums: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def with_release_year(tracks: DataFrame, albums: DataFrame, hot_rows: int = HOT_ROWS, heavy=None) -> DataFrame:
     """Add ``release_year``: the first four characters of the album's date.
 
     ``albums`` holds one row per id. Null when the album is unknown or its
     date is null. Tracks of a hot album join its broadcast row in place.
     """
     years = albums.select(F.col("id").alias("album_id"), release_year_text("release_date").alias("release_year"))
-    return join_skewed(tracks, years, "album_id", "left", hot_rows)
+    return join_skewed(tracks, years, "album_id", "left", hot_rows, heavy)

@@ -11,7 +11,7 @@ a lost executor recomputes at most one round.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicat.operators.skew import hot_keys, join_skewed
+from sonicat.operators.skew import HOT_ROWS, hot_keys, join_skewed
 from sonicat.workspace import materialize
 
 
@@ -98,13 +98,15 @@ def connected_components(verts: DataFrame, edges: DataFrame, work: str, max_roun
     adj = materialize(both_directions(edges).select("src", "dst"), f"{work}/adjacency")
     hubs = hot_keys(adj, "src")
     labels = state.keep(verts.select(F.col("v"), F.col("v").alias("label")), 0)
+    # Most vertices of a giant component soon share its label.
+    crowded = labels.count() >= HOT_ROWS
     for step in range(1, max_rounds + 1):
         reached = join_skewed(adj, labels.withColumnRenamed("v", "src"), "src", "inner", heavy=hubs)
         offered = reached.select(F.col("dst").alias("v"), F.col("label").alias("cand"))
         candidates = labels.select("v", F.col("label").alias("cand")).unionByName(offered)
         best = materialize(candidates.groupBy("v").agg(F.min("cand").alias("m")), f"{work}/best-{step}")
-        hop = best.select(F.col("v").alias("_l"), F.col("m").alias("mm"))
-        jumped = best.join(hop, best["m"] == hop["_l"], "left").select("v", F.least("m", F.coalesce("mm", "m")).alias("label"))
+        hop = best.select(F.col("v").alias("m"), F.col("m").alias("mm"))
+        jumped = join_skewed(best, hop, "m", "left", heavy=hot_keys(best, "m") if crowded else []).select("v", F.least("m", F.coalesce("mm", "m")).alias("label"))
         nxt = state.keep(jumped, step)
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
         labels = nxt
@@ -126,9 +128,10 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
     Every vertex has an edge, so no rank mass leaks.
     """
     state = RoundState(work, cut_every=5)
-    arcs = both_directions(edges)
+    arcs = materialize(both_directions(edges), f"{work}/weights")
+    hubs = hot_keys(arcs, "src")
     out_w = arcs.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    arcs = materialize(arcs.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")), f"{work}/arcs")
+    arcs = materialize(join_skewed(arcs, out_w, "src", heavy=hubs).select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")), f"{work}/arcs")
     # The uniform start already gives every connected component its final
     # share of the mass, |C| / N, so the error modes that decay slowest (at
     # the damping rate) start at zero.
@@ -137,7 +140,6 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     ranks = state.keep(nodes.withColumn("rank", F.lit(1.0 / n)), 0)
-    hubs = hot_keys(arcs, "src")
     for step in range(1, max_rounds + 1):
         sent = join_skewed(arcs, ranks.withColumnRenamed("v", "src"), "src", "inner", heavy=hubs)
         flow = sent.groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
@@ -162,11 +164,12 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
 def reach(seeds: DataFrame, credits: DataFrame, hops: int, work: str) -> DataFrame:
     """Breadth-first reach over shared albums: each artist id with its smallest hop."""
     bridge = materialize(credits.select("artist_id", "album_id").dropDuplicates(), f"{work}/bridge")
+    busy, shared = hot_keys(bridge, "artist_id"), hot_keys(bridge, "album_id")
     reached = materialize(seeds.select("artist_id").distinct().withColumn("hop", F.lit(0)), f"{work}/reach-0")
     frontier = reached
     for hop in range(1, hops + 1):
-        albums = bridge.join(frontier.select("artist_id"), "artist_id", "left_semi").select("album_id").distinct()
-        nxt = bridge.join(albums, "album_id", "left_semi").select("artist_id").distinct()
+        albums = join_skewed(bridge, frontier.select("artist_id"), "artist_id", "left_semi", heavy=busy).select("album_id").distinct()
+        nxt = join_skewed(bridge, albums, "album_id", "left_semi", heavy=shared).select("artist_id").distinct()
         nxt = nxt.join(reached.select("artist_id"), "artist_id", "left_anti").withColumn("hop", F.lit(hop))
         frontier = materialize(nxt, f"{work}/frontier-{hop}")
         reached = materialize(reached.unionByName(frontier), f"{work}/reach-{hop}")

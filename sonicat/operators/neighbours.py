@@ -78,7 +78,17 @@ def grid_neighbours(queries: DataFrame, candidates: DataFrame, side: float, k: i
     """Up to ``k`` nearest candidates met in a shared cell of one of the grids."""
     q = _keyed(queries, "track_id", cols, side, grids, seed).withColumnRenamed("x", "qx")
     c = _keyed(candidates, "neighbour_id", cols, side, grids, seed).withColumnRenamed("x", "cx")
-    pairs = q.join(c, "_key").where(F.col("track_id") != F.col("neighbour_id"))
+    return _closest(q.join(c, "_key"), k)
+
+
+def all_neighbours(queries: DataFrame, candidates: DataFrame, k: int, cols) -> DataFrame:
+    """Up to ``k`` nearest of all candidates. Meant for the few queries that grids leave short."""
+    q = queries.select(F.col("id").alias("track_id"), _as_array(cols).alias("qx"))
+    return _closest(q.crossJoin(candidates.select(F.col("id").alias("neighbour_id"), _as_array(cols).alias("cx"))), k)
+
+
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    pairs = pairs.where(F.col("track_id") != F.col("neighbour_id"))
     sq = F.aggregate(F.zip_with("qx", "cx", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
     pairs = pairs.select("track_id", "neighbour_id", F.sqrt(sq).alias("distance"))
     # A pair met in several grids repeats with equal (distance, id), so a
@@ -90,26 +100,30 @@ def grid_neighbours(queries: DataFrame, candidates: DataFrame, side: float, k: i
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, cols=NEIGHBOUR_FEATURES, grids: int = 16,
             per_cell: int = 100, seed: int = 5, max_side: float = 1.0, work: str | None = None) -> DataFrame:
-    """Up to ``k`` nearest candidates (other ids) for each query id.
+    """The ``k`` nearest candidates (other ids) for each query id, or all where there are fewer.
 
     ``queries`` and ``candidates`` hold ``id`` and the feature columns, all
     non-null. Returns (track_id, rank, neighbour_id, distance). Queries in
     sparse regions that meet fewer than ``k`` candidates are retried with
-    cells twice as wide, up to ``max_side``. With ``work``, the result is
+    cells twice as wide, up to ``max_side``, and those still short are compared
+    with all candidates. With ``work``, the result is
     written there and the intermediate caches are released.
     """
     side = choose_side(candidates, cols, per_cell, seed)
     found = grid_neighbours(queries, candidates, side, k, cols, grids, seed).persist()
     cached = [found]
     result = found
-    while side < max_side:
+    complete = False
+    while not complete:
         full = found.where(F.col("rank") == k).select(F.col("track_id").alias("id"))
         short = queries.join(full, "id", "left_anti").persist()
         cached.append(short)
-        if short.limit(1).count() == 0:
+        if short.isEmpty():
             break
+        complete = side >= max_side
         side = min(side * 2, max_side)
-        retry = grid_neighbours(short, candidates, side, k, cols, grids, seed + 1).persist()
+        retry = all_neighbours(short, candidates, k, cols) if complete else grid_neighbours(short, candidates, side, k, cols, grids, seed + 1)
+        retry = retry.persist()
         cached.append(retry)
         kept = result.join(short.select(F.col("id").alias("track_id")), "track_id", "left_anti")
         result = kept.unionByName(retry)

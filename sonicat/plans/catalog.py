@@ -7,8 +7,8 @@ from sonicat.functions.dates import strip_blanks
 from sonicat.functions.records import json_text
 from sonicat.functions.text import title_key
 from sonicat.operators import catalog as cat
-from sonicat.operators.skew import join_skewed
-from sonicat.plans.enrich import album_feed, selected_artists
+from sonicat.operators.skew import hot_keys, join_skewed
+from sonicat.plans.enrich import album_feed, selected_artists, stored
 from sonicat.plans.oracle_sql import (
     CURRENT_ALBUMS,
     CURRENT_FEATURES,
@@ -60,7 +60,7 @@ SELECT p.artist_id, p.album_id, a.name, a.album_type, a.release_date FROM p JOIN
 def tracks_of_albums(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct listed track of a known album, with the album's date."""
     c = Catalog(spark, root)
-    joined = cat.tracks_of_albums(cat.current_albums(c.albums), cat.distinct_tracks(c.tracks))
+    joined = cat.tracks_of_albums(cat.current_albums(c.albums), cat.distinct_tracks(c.tracks), heavy=hot_keys(c.tracks, "album_id"))
     return joined.select("album_id", "id", "name", "track_number", "release_date")
 
 
@@ -98,7 +98,7 @@ FROM ({DISTINCT_TRACKS}) t LEFT JOIN ({CURRENT_FEATURES}) f ON f.id = t.id
 def with_release_year(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct track row with its album's release-year text."""
     c = Catalog(spark, root)
-    rows = cat.with_release_year(cat.distinct_tracks(c.tracks), cat.current_albums(c.albums))
+    rows = cat.with_release_year(cat.distinct_tracks(c.tracks), cat.current_albums(c.albums), heavy=hot_keys(c.tracks, "album_id"))
     return rows.select("id", "album_id", "release_year")
 
 
@@ -142,13 +142,16 @@ def slice_track_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per selected artist: albums, tracks and lookup coverage of its run."""
     c = Catalog(spark, root)
     chosen = selected_artists(c.artists, cat.GENRE, 812, 150).select(F.col("id").alias("artist_id"))
-    known = cat.current_albums(c.albums).select(F.col("id").alias("album_id"))
-    credits = cat.distinct_credits(c.artist_albums).join(chosen, "artist_id", "left_semi").join(known, "album_id", "left_semi")
-    with_f = c.audio_features.select(F.col("id").alias("_fid")).distinct().withColumn("_f", F.lit(1))
-    with_p = c.track_popularity.select(F.col("id").alias("_pid")).distinct().withColumn("_p", F.lit(1))
+    known = c.albums.select(F.col("id").alias("album_id"))
+    credits = cat.credits_of(chosen.select(F.col("artist_id").alias("id")), c.artist_albums).join(known, "album_id", "left_semi")
+    credits = stored(credits, "slice-credits")
+    tracks = c.tracks.join(credits.select("album_id"), "album_id", "left_semi")
+    ids = stored(tracks.select("id").distinct(), "slice-tracks")
+    with_f = c.audio_features.select("id").join(ids, "id", "left_semi").distinct().select(F.col("id").alias("_fid"), F.lit(1).alias("_f"))
+    with_p = c.track_popularity.select("id").join(ids, "id", "left_semi").distinct().select(F.col("id").alias("_pid"), F.lit(1).alias("_p"))
     # At most one credit per selected artist and album: the tracks of a hot
     # album join a broadcast of its few credits in place.
-    rows = join_skewed(cat.distinct_tracks(c.tracks), credits, "album_id", "inner")
+    rows = join_skewed(cat.distinct_tracks(tracks), credits, "album_id", "inner", heavy=hot_keys(tracks, "album_id"))
     rows = rows.join(with_f, rows["id"] == with_f["_fid"], "left").join(with_p, rows["id"] == with_p["_pid"], "left")
     per_tracks = rows.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("tracks"), F.count("_f").alias("with_feature"), F.count("_p").alias("with_popularity")

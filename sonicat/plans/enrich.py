@@ -3,8 +3,9 @@
 The crawl walks a genre's ranked artists to their albums and each album's
 tracks, and looks up features and popularity per track. Here that walk is a
 lazy plan of joins over the landed catalog tables: the selected artists are
-at most ``limit`` rows and are broadcast; every other join is left to the
-optimizer, which broadcasts only what runtime statistics show to be small.
+at most ``limit`` rows and are broadcast. The ids of each step are written out,
+so that Spark knows their size, and every table is cut to them before its
+repeats are dropped: only the slice's own rows are ever shuffled whole.
 """
 
 from dataclasses import dataclass
@@ -16,10 +17,10 @@ from sonicat import schemas
 from sonicat.functions.dates import release_year_text
 from sonicat.functions.records import encode_records
 from sonicat.operators import catalog as cat
-from sonicat.operators.skew import join_skewed
+from sonicat.operators.skew import hot_keys, join_skewed
 from sonicat.sources.tables import Catalog
 from sonicat.sources.topics import TopicSource, publish_topic, read_topic_batch
-from sonicat.workspace import run_dir
+from sonicat.workspace import materialize, run_dir
 
 TRACK_FIELDS = tuple(f.name for f in schemas.TRACK.fields)
 
@@ -38,9 +39,16 @@ def selected_artists(artists: DataFrame, genre: str, offset: int, limit: int | N
     return F.broadcast(chosen) if limit is not None and limit <= 100_000 else chosen
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder: later joins know its size and don't compute it again."""
+    return materialize(df, run_dir(df.sparkSession, name))
+
+
 def album_feed(selected: DataFrame, artist_albums: DataFrame, albums: DataFrame) -> DataFrame:
     """artist_id plus the thirteen album fields, one row per artist and album."""
-    joined = cat.albums_of_artists(selected, artist_albums, cat.current_albums(albums))
+    credits = stored(cat.credits_of(selected, artist_albums), "slice-credits")
+    wanted = albums.join(credits.select(F.col("album_id").alias("id")), "id", "left_semi")
+    joined = credits.join(cat.current_albums(wanted).withColumnRenamed("id", "album_id"), "album_id")
     return joined.withColumnRenamed("album_id", "id").select("artist_id", *cat.ALBUM_FIELDS)
 
 
@@ -50,11 +58,12 @@ def track_feed(albums_feed: DataFrame, tracks: DataFrame, audio_features: DataFr
     An album has at most one feed row per selected artist, so the tracks of
     a hot album join a broadcast of its few feed rows in place.
     """
-    occurrences = albums_feed.select("artist_id", F.col("id").alias("album_id"), "release_date")
-    listed = cat.distinct_tracks(tracks)
-    rows = join_skewed(listed, occurrences, "album_id", "inner")
-    rows = cat.attach_features(rows, audio_features)
-    rows = cat.attach_popularity(rows, track_popularity)
+    occurrences = stored(albums_feed.select("artist_id", F.col("id").alias("album_id"), "release_date"), "slice-albums")
+    listed = tracks.join(occurrences.select("album_id"), "album_id", "left_semi")
+    ids = stored(listed.select("id").distinct(), "slice-tracks")
+    rows = join_skewed(cat.distinct_tracks(listed), occurrences, "album_id", "inner", heavy=hot_keys(listed, "album_id"))
+    rows = cat.attach_features(rows, audio_features.join(ids, "id", "left_semi"))
+    rows = cat.attach_popularity(rows, track_popularity.join(ids, "id", "left_semi"))
     rows = rows.withColumn("release_year", release_year_text("release_date"))
     return rows.select("artist_id", "album_id", *TRACK_FIELDS)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sonicat.operators import catalog as cat
 from sonicat.operators import graph
+from sonicat.operators.skew import join_skewed
 from sonicat.plans.oracle_sql import GENRE_ARTISTS
 from sonicat.sources.tables import Catalog
 from sonicat.workspace import run_dir
@@ -28,7 +29,7 @@ def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     tracks = Catalog(spark, root).tracks
     labels = graph.connected_components(graph.vertices(tracks), graph.co_credits(tracks), run_dir(spark, "components"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("v").alias("artist_id"), F.col("label").alias("component"), "size")
+    return join_skewed(labels, sizes, "label").select(F.col("v").alias("artist_id"), F.col("label").alias("component"), "size")
 
 
 COLLABORATION_COMPONENTS_SQL = f"""

@@ -7,7 +7,7 @@ from sonicat.functions.dates import parse_release_date as parse_release_date_col
 from sonicat.functions.dates import release_calendar as calendar_columns
 from sonicat.operators import catalog as cat
 from sonicat.operators import reports as rep
-from sonicat.operators.skew import join_skewed
+from sonicat.operators.skew import hot_keys, join_skewed
 from sonicat.plans.oracle_sql import (
     CURRENT_ALBUMS,
     CURRENT_FEATURES,
@@ -111,7 +111,7 @@ FROM pairs JOIN ca ON ca.id = pairs.album_id GROUP BY 1
 def enriched_tracks(spark: SparkSession, root: str, features: bool = True, popularity: bool = False) -> DataFrame:
     """Distinct catalog tracks with release year and optional lookups attached."""
     c = Catalog(spark, root)
-    tracks = cat.with_release_year(cat.distinct_tracks(c.tracks), cat.current_albums(c.albums))
+    tracks = cat.with_release_year(cat.distinct_tracks(c.tracks), cat.current_albums(c.albums), heavy=hot_keys(c.tracks, "album_id"))
     if features:
         tracks = cat.attach_features(tracks, c.audio_features)
     if popularity:
@@ -216,7 +216,7 @@ def artist_catalog_summary(spark: SparkSession, root: str) -> DataFrame:
     # An album is credited to a few artists, so the tracks of a hot album
     # join a broadcast of its credits in place.
     per_track = (
-        join_skewed(listed, credits.select("artist_id", "album_id"), "album_id", "inner")
+        join_skewed(listed, credits.select("artist_id", "album_id"), "album_id", "inner", heavy=hot_keys(c.tracks, "album_id"))
         .groupBy("artist_id")
         .agg(F.countDistinct("track_id").alias("tracks"))
     )

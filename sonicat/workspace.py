@@ -1,9 +1,9 @@
 """Shared working folder for stores, checkpoints and intermediate tables.
 
 Jobs that must cut lineage or keep streaming state write under the folder the
-session names in ``spark.checkpoint.dir``. Only when the session names none
-does a job fall back to a folder below the session's warehouse directory,
-which is shared storage on a cluster, and register it as the checkpoint dir.
+session names in ``spark.checkpoint.dir``. A local session that names none uses
+a folder below its warehouse directory; on a cluster that folder might lie on
+one machine's own disk, so there the setting is required.
 """
 
 import time
@@ -19,6 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
         return found.rstrip("/")
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         named = warehouse.rstrip("/") + "/_sonicat_work"
     spark.sparkContext.setCheckpointDir(named)

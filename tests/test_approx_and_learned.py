@@ -90,3 +90,14 @@ def test_nearest_recall_against_brute_force(spark, mid_root):
         assert sorted(group["rank"]) == list(range(1, len(group) + 1))
     assert len(recalls) == queries.count()
     assert np.mean(recalls) >= 0.9
+
+
+def test_outliers_still_get_all_their_neighbours(spark):
+    # Two far-off points share no cell of the widest grids with the others.
+    rows = [(f"t{i}", *[x] * len(NEIGHBOUR_FEATURES)) for i, x in enumerate((0.1, 0.11, 0.12, 0.13, 0.14, 50.0, 90.0))]
+    points = spark.createDataFrame(rows, "id string, " + ", ".join(f"{c} double" for c in NEIGHBOUR_FEATURES))
+    found = {}
+    for r in nearest(points, points).collect():
+        found.setdefault(r.track_id, {})[r["rank"]] = r.neighbour_id
+    assert all(sorted(ranks) == [1, 2, 3, 4, 5] for ranks in found.values()) and len(found) == 7
+    assert [found["t6"][k] for k in range(1, 6)] == ["t5", "t4", "t3", "t2", "t1"]

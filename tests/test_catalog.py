@@ -164,3 +164,14 @@ def test_skewed_join_equals_plain_join(spark, mid_root):
     with contextlib.redirect_stdout(out):
         join_skewed(tracks, albums, "album_id", "inner", hot_rows=50).explain()
     assert "BroadcastHashJoin" in out.getvalue()
+
+
+def test_skewed_join_splits_hot_keys_with_a_large_other_side(spark, mid_root):
+    from sonicat.operators.skew import join_skewed
+
+    tracks = spark.read.parquet(f"{mid_root}/tracks.parquet").select("id", "album_id").distinct()
+    albums = cat.current_albums(spark.read.parquet(f"{mid_root}/albums.parquet")).select(F.col("id").alias("album_id"), "release_date")
+    for how in ("inner", "left", "left_semi"):
+        split = join_skewed(tracks, albums, "album_id", how, hot_rows=50, broadcast_rows=0)
+        plain = tracks.join(albums, "album_id", how)
+        assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()

@@ -65,3 +65,19 @@ def test_latest_fetch_is_limited_before_the_shuffle(spark, mid_root):
 def test_genre_filter_prunes_artist_columns(spark, mid_root):
     plan = plan_text(catalog.artists_by_genre(spark, mid_root))
     assert "ReadSchema: struct<id:string,name:string,genres:array<string>,popularity:int>" in plan
+
+
+def test_slice_is_cut_before_tables_are_shuffled(spark, mid_root):
+    lines = plan_text(enriched_track_feed(spark, mid_root)).split("\n\n")[0].splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    reads = [k for k, line in enumerate(lines) if "Scan parquet" in line]
+    assert len(reads) >= 6
+    for k in reads:
+        # The first join or shuffle above a table read: the cut to the slice's ids, or the sending of those ids.
+        at, above = depth(lines[k]), []
+        for line in reversed(lines[:k]):
+            if depth(line) < at:
+                at = depth(line)
+                above.append(line)
+        first = next((line for line in above if "Join" in line or "Exchange" in line), "")
+        assert "Join" in first or "BroadcastExchange" in first, "\n".join(lines)
