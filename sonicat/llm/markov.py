@@ -25,13 +25,16 @@ ROUNDS = 5
 SYMBOLS = 4096
 #: Words whose counts every task holds; the others' are joined.
 COMMON = 400_000
-#: Texts are cut into sequences of so many words, a power of two, for training but not for scoring.
-TRAINING_WORDS = 512
+#: Training keeps the states of so many steps at a time, of as many texts as ``TOGETHER``.
+STEPS = 512
+TOGETHER = 1024
 #: Added to every word's count, and once for all words that training lacks.
 SMOOTHING = 0.1
 
 _END = np.uint64(0x9E3779B97F4A7C15)
 _FLUSH = 500_000
+#: Words whose texts a task sorts by length before it trains on them.
+_SORTED = 8_000_000
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -115,43 +118,81 @@ class Chain:
         found[order] = total
         return found
 
-    def expected(self, symbols: np.ndarray) -> np.ndarray:
-        """Expected counts over equally long sequences, one to a row: starts, transitions, emissions."""
-        rows, length = symbols.shape
+    def expected(self, sequences: list[np.ndarray]) -> np.ndarray:
+        """Expected counts over the sequences, each with at least one symbol: starts, transitions, emissions.
+
+        Only the states that enter each block of ``STEPS`` steps are kept on the
+        way forward; the way back works out those within a block again.
+        """
+        sizes = np.array([len(s) for s in sequences])
+        order = np.argsort(-sizes, kind="stable")
+        begins = (np.cumsum(sizes) - sizes)[order]
+        flat = np.concatenate(sequences)
+        live = np.searchsorted(-sizes[order], -np.arange(1, sizes.max() + 1), side="right")
         states = len(self.start)
-        emits = self.emits[symbols.T]
-        chance = np.empty((length, rows, states))
-        scale = np.empty((length, rows, 1))
-        for t in range(length):
-            now = emits[t] * (self.start if t == 0 else chance[t - 1] @ self.moves)
-            scale[t] = now.sum(axis=1, keepdims=True)
-            chance[t] = now / scale[t]
-        moves = np.zeros((states, states))
-        later = np.ones((rows, states))
-        for t in range(length - 1, 0, -1):
-            ahead = emits[t] * later / scale[t]
-            moves += chance[t - 1].T @ ahead
-            chance[t] *= later
-            later = ahead @ self.moves.T
-        chance[0] *= later
-        flat = symbols.T.ravel()
-        emitted = np.stack([np.bincount(flat, weights=chance[:, :, k].ravel(), minlength=len(self.emits)) for k in range(states)], axis=1)
-        return np.concatenate([chance[0].sum(axis=0), (moves * self.moves).ravel(), emitted.ravel()])
-
-
-def _sequences(flat: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The texts' symbols as rows of equal length: ``TRAINING_WORDS``, and smaller powers of two for what is left of a text."""
-    begins = np.cumsum(sizes) - sizes
-    counts = sizes // TRAINING_WORDS
-    steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    length, at = TRAINING_WORDS, np.repeat(begins, counts) + TRAINING_WORDS * steps
-    while length:
-        for k in range(0, len(at), 1024):
-            yield flat[at[k : k + 1024, None] + np.arange(length)]
-        length //= 2
-        if length:
-            some = sizes & length > 0
-            at = begins[some] + sizes[some] // (2 * length) * (2 * length)
+        ones = np.ones((states, 1))
+
+        def block(first: int, entering: np.ndarray | None):
+            """Symbols, their emissions, states and scales from step ``first`` on, and where each step's rows lie."""
+            counts = live[first : first + STEPS]
+            edges = np.concatenate(([0], np.cumsum(counts)))
+            step = np.repeat(np.arange(len(counts)), counts)
+            symbols = flat[begins[np.arange(edges[-1]) - edges[step]] + first + step]
+            emits = self.emits[symbols]
+            chance, scale = np.empty_like(emits), np.empty((len(emits), 1))
+            edges, before = edges.tolist(), entering
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                now = emits[a:b] * (self.start if before is None else before[: b - a] @ self.moves)
+                np.matmul(now, ones, out=scale[a:b])
+                before = np.divide(now, scale[a:b], out=chance[a:b])
+            return symbols, emits, chance, scale, edges
+
+        firsts = range(0, len(live), STEPS)
+        entering: list[np.ndarray | None] = [None]
+        for first in firsts:
+            held = block(first, entering[-1])
+            if first != firsts[-1]:
+                entering.append(held[2][held[4][-2] :].copy())
+
+        moves, emitted = np.zeros((states, states)), np.zeros((len(self.emits), states))
+        later = np.ones((live[-1], states))
+        for first in reversed(firsts):
+            symbols, emits, chance, scale, edges = held if first == firsts[-1] else block(first, entering[-1])
+            before = entering.pop()
+            emits /= scale
+            for t in range(len(edges) - 2, -1, -1):
+                a, b = edges[t], edges[t + 1]
+                ahead = emits[a:b] * later
+                chance[a:b] *= later
+                earlier = chance[edges[t - 1] : a] if t else before
+                if earlier is not None:
+                    moves += earlier[: b - a].T @ ahead
+                    # Sequences that end one step earlier have nothing after them.
+                    later = np.ones((len(earlier), states))
+                    np.matmul(ahead, self.moves.T, out=later[: b - a])
+            for k in range(states):
+                emitted[:, k] += np.bincount(symbols, weights=chance[:, k], minlength=len(self.emits))
+        return np.concatenate([chance[: live[0]].sum(axis=0), (moves * self.moves).ravel(), emitted.ravel()])
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The texts' symbols, up to ``TOGETHER`` whole texts of similar length at a time."""
+    waiting, size = [], 0
+
+    def ready() -> Iterator[list[np.ndarray]]:
+        waiting.sort(key=len, reverse=True)
+        for k in range(0, len(waiting), TOGETHER):
+            yield waiting[k : k + TOGETHER]
+
+    for batch in batches:
+        if len(batch):
+            flat, sizes = _flat(batch["symbols"])
+            waiting += np.split(flat, np.cumsum(sizes)[:-1])
+            size += len(flat)
+        if size > _SORTED:
+            yield from ready()
+            waiting, size = [], 0
+    yield from ready()
 
 
 def score_texts(
@@ -244,10 +285,8 @@ def _expected_counts(ready: DataFrame, chain: Chain, cells: int) -> np.ndarray:
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells)
-        for batch in batches:
-            for k in range(0, len(batch), 2000):
-                for some in _sequences(*_flat(batch["symbols"].slice(k, 2000))):
-                    total += shared.value.expected(some)
+        for texts in _by_length(batches):
+            total += shared.value.expected(texts)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["cell", "n"])
 

@@ -1,5 +1,6 @@
 """Corpus operators against brute force. All texts are made up for the tests; some are odd on purpose."""
 
+import itertools
 import math
 import random
 import re
@@ -185,6 +186,25 @@ def test_chain_probabilities_of_all_sequences_add_up():
     assert chain.expected(np.stack(every))[-6:].sum() == pytest.approx(81)
 
 
+def test_training_counts_every_transition_of_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(markov, "STEPS", 4)
+    pick = np.random.default_rng(6)
+    chain = markov.Chain(np.array([0.7, 0.3]), np.array([[0.8, 0.2], [0.4, 0.6]]), np.array([[0.5, 0.1], [0.3, 0.3], [0.2, 0.6]]))
+    sequences = [pick.integers(0, 3, n).astype("<u2") for n in (1, 3, 4, 5, 8, 9, 9, 2)]
+    start, moves, emits = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for symbols in sequences:
+        paths = list(itertools.product(range(2), repeat=len(symbols)))
+        chances = np.array([chain.start[p[0]] * math.prod(chain.moves[a, b] for a, b in itertools.pairwise(p)) * math.prod(chain.emits[x, k] for x, k in zip(symbols, p, strict=True)) for p in paths])
+        for path, chance in zip(paths, chances / chances.sum(), strict=True):
+            start[path[0]] += chance
+            np.add.at(moves, (list(path[:-1]), list(path[1:])), chance)
+            np.add.at(emits, (symbols, list(path)), chance)
+    expected = np.concatenate([start, moves.ravel(), emits.ravel()])
+    assert chain.expected(sequences) == pytest.approx(expected)
+    ready = spark.createDataFrame([(True, bytearray(s.tobytes())) for s in sequences], "learn boolean, symbols binary")
+    assert markov._expected_counts(ready, chain, len(expected)) == pytest.approx(expected)
+
+
 def test_nearest_codes_equal_a_full_scan(spark):
     pick = np.random.default_rng(3)
     vectors = [(i, pick.standard_normal(8).tolist()) for i in range(300)] + [(300, None), (301, []), (302, [1.0] * 8), (303, [1.0] * 8)]
