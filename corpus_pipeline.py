@@ -23,8 +23,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    return neardup.drop_near_duplicates(docs)
+    """Of each group of near-duplicates, linked from a similarity of 0.8 on, keep the document with the smallest id."""
+    return neardup.drop_near_duplicates(docs, similarity=(80, 100))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -109,7 +109,7 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
-    return neardup.near_duplicates(table(spark, root, "documents"))
+    return neardup.near_duplicates(table(spark, root, "documents"), similarity=(85, 100))
 
 
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:

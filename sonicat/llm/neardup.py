@@ -1,15 +1,15 @@
 """Near-duplicate documents by a chosen-path similarity join.
 
 A document is the set of its five-word shingles; two are linked when their sets'
-similarity (intersection over union) is at least ``SIMILARITY``. Documents with
-the same set form one class, of which one text takes part in the join.
+similarity (intersection over union) reaches a threshold. Documents with the same
+set form one class, of which one text takes part in the join.
 
 Each class has ``HASHES`` minwise shingles. A tree sends every class from a node to
 ``BRANCHES`` children, chosen by the node and named by the minwise shingles found
 there, so similar sets tend to take the same path. Nodes of few classes are
 compared exhaustively by their minwise shingles, larger ones branch again.
-``TREES`` independent trees together miss a pair at the threshold about once in a
-million. What the trees bring together is then confirmed on the full sets.
+There are as many independent trees as it takes to miss a pair at the threshold at
+most once in a million. What they bring together is then confirmed on the full sets.
 
 Within a group, links are followed from document to document, and only documents
 that no link has reached yet are compared. A group of copies therefore costs
@@ -29,9 +29,11 @@ from sonicat.operators.graph import connected_components
 from sonicat.workspace import materialize, run_dir
 
 WORDS = 5
+#: Threshold as a fraction, numerator and denominator, so that it is compared exactly.
 SIMILARITY = (85, 100)
 HASHES = 64
-TREES = 4
+#: How often all trees together may miss a pair at the threshold.
+MISSED = 1e-6
 BRANCHES = 2
 DEPTH = 3
 #: Classes in a node that is compared exhaustively.
@@ -134,10 +136,18 @@ def _follow(count: int, near) -> np.ndarray:
     return found
 
 
-def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trees(similarity: tuple[int, int]) -> int:
+    """How many trees bring a pair of this similarity together but for ``MISSED``, if every node branches to the last."""
+    share, apart = similarity[0] / similarity[1], 0.0
+    for _ in range(DEPTH):
+        apart = (1 - share + share * apart) ** BRANCHES
+    return max(1, int(np.ceil(np.log(MISSED) / np.log(apart)))) if apart else 1
+
+
+def _compare_nodes(batches: Iterator[pa.RecordBatch], similarity: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     """Links each class of a node to the first of those that its minwise shingles say it may resemble."""
     # Five standard deviations below the expected number of equal ones.
-    share = SIMILARITY[0] / SIMILARITY[1]
+    share = similarity[0] / similarity[1]
     least = HASHES * share - 5 * np.sqrt(HASHES * share * (1 - share))
     for table, edges in _grouped(batches, "node"):
         lowest, keys = _matrix(table["lowest"].combine_chunks()), table["key"].to_numpy()
@@ -154,9 +164,9 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(one)), pa.array(np.concatenate(other))], names=["a", "b"])
 
 
-def _candidates(classes: DataFrame, work: str) -> DataFrame:
+def _candidates(classes: DataFrame, work: str, similarity: tuple[int, int]) -> DataFrame:
     """(``a``, ``b``) keys of classes that may be similar: enough links to connect every group that the trees find."""
-    trees = F.explode(F.array(*[F.lit(int(mix64(np.array([900 + t], dtype=np.uint64)).view(np.int64)[0])) for t in range(TREES)]))
+    trees = F.explode(F.array(*[F.lit(int(mix64(np.array([900 + t], dtype=np.uint64)).view(np.int64)[0])) for t in range(_trees(similarity))]))
     frontier = classes.select("key", trees.alias("node"), "lowest")
     links = None
     for depth in range(DEPTH):
@@ -164,7 +174,7 @@ def _candidates(classes: DataFrame, work: str) -> DataFrame:
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("least")).where("size > 1")
         shared = materialize(nodes.join(sizes, "node"), f"{work}/shared-{depth}")
         small = shared.where(F.col("size") <= NODE).join(classes.select("key", "lowest"), "key").select("node", "key", "lowest")
-        found = small.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_nodes, "a bigint, b bigint")
+        found = small.repartition("node").sortWithinPartitions("node").mapInArrow(lambda batches: _compare_nodes(batches, similarity), "a bigint, b bigint")
         large = shared.where(F.col("size") > NODE)
         if depth == DEPTH - 1:
             # Classes that agree so often are one group, which the full sets will sort out.
@@ -177,9 +187,9 @@ def _candidates(classes: DataFrame, work: str) -> DataFrame:
     return links.distinct()
 
 
-def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sets(batches: Iterator[pa.RecordBatch], similarity: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     """Components of each block by its full sets: (``cluster``, ``key``, ``first``), the least key of the component."""
-    least, whole = SIMILARITY
+    least, whole = similarity
     for table, edges in _grouped(batches, "block"):
         keys, raw = table["key"].to_numpy(), table["shingles"].to_pylist()
         firsts = []
@@ -210,14 +220,15 @@ def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([table["cluster"].combine_chunks(), table["key"].combine_chunks(), pa.array(np.concatenate(firsts))], names=["cluster", "key", "first"])
 
 
-def _components(sets: DataFrame, work: str, most: int = BLOCK_SHINGLES) -> DataFrame:
+def _components(sets: DataFrame, work: str, similarity: tuple[int, int], most: int = BLOCK_SHINGLES) -> DataFrame:
     """(``key``, ``first``): the least key that links lead to, for sets in clusters.
 
     A cluster beyond ``most`` shingles is dealt over blocks. Its blocks' components
     are then joined through one member each, again and again while that helps, and
     at last every set outside the largest component is compared with all others.
     """
-    compare = lambda df: df.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_sets, "cluster bigint, key bigint, first bigint")
+    linked = lambda batches: _compare_sets(batches, similarity)
+    compare = lambda df: df.repartition("block").sortWithinPartitions("block").mapInArrow(linked, "cluster bigint, key bigint, first bigint")
     weight = sets.groupBy("cluster").agg(F.sum("n").alias("weight"))
     fits = weight.where(F.col("weight") <= most).select("cluster")
     found = compare(sets.join(fits, "cluster").select("cluster", F.col("cluster").alias("block"), "key", "shingles"))
@@ -268,10 +279,13 @@ def _labels(keys: DataFrame, links: list[DataFrame], work: str) -> DataFrame:
     return connected_components(keys.select(F.col("key").alias("v")).distinct(), edges, work).select(F.col("v").alias("key"), F.col("label").alias("first"))
 
 
-def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", most: int = BLOCK_SHINGLES) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: tuple[int, int] = SIMILARITY, most: int = BLOCK_SHINGLES
+) -> DataFrame:
     """Per row: its id, ``n_shingles``, ``component_id`` (least id that links lead to) and ``kept`` (whether that is its own).
 
-    Words are runs of visible characters, A-Z lower-cased. A text without words,
+    ``similarity`` is the least that links two texts, as a numerator and a
+    denominator. Words are runs of visible characters, A-Z lower-cased. A text without words,
     or null, has no shingles and is linked with nothing, and so is a row without
     an id, whose component is null. Rows that repeat an id are linked by their
     own texts each.
@@ -284,7 +298,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", mos
     alike = sketches.where("id is not null and n > 0")
     classes = materialize(alike.groupBy("key").agg(F.min("id").alias("id"), F.max("n").alias("n"), F.max("lowest").alias("lowest")), f"{work}/classes")
 
-    links = materialize(_candidates(classes, work), f"{work}/links")
+    links = materialize(_candidates(classes, work, similarity), f"{work}/links")
     keys = links.select(F.col("a").alias("key")).unionByName(links.select(F.col("b").alias("key"))).distinct()
     clusters = _labels(keys, [links], f"{work}/clusters").withColumnRenamed("first", "cluster")
     members = materialize(classes.select("key", "id", "n").join(clusters, "key"), f"{work}/members")
@@ -302,7 +316,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", mos
 
     texts = rows.join(light(members), "id").select("cluster", "key", "n", "text")
     sets = materialize(texts.mapInArrow(full_sets, "cluster bigint, key bigint, n bigint, shingles binary"), f"{work}/sets")
-    found = materialize(_components(sets.dropDuplicates(["key"]) if _repeats(sets) else sets, work, most), f"{work}/components")
+    found = materialize(_components(sets.dropDuplicates(["key"]) if _repeats(sets) else sets, work, similarity, most), f"{work}/components")
 
     of_class = classes.select("key", "id").join(found, "key", "left").withColumn("first", F.coalesce("first", "key"))
     least = of_class.groupBy("first").agg(F.min("id").alias("component"))
@@ -317,12 +331,12 @@ def _repeats(sets: DataFrame) -> bool:
     return not sets.groupBy("key").count().where("count > 1").isEmpty()
 
 
-def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
     """The documents without those that :func:`near_duplicates` does not keep: of each group the one with the least id stays.
 
     Rows that repeat an id and its text are such a group as well.
     """
-    judged = materialize(near_duplicates(docs, id, text), f"{run_dir(docs.sparkSession, 'near-duplicates')}/judged")
+    judged = materialize(near_duplicates(docs, id, text, similarity), f"{run_dir(docs.sparkSession, 'near-duplicates')}/judged")
     dropped = judged.where("not kept").select(id).distinct()
     kept = docs.join(light(dropped), id, "left_anti") if id in docs.columns else docs
     repeated = judged.where(F.col(id).isNotNull()).groupBy(id).count().where("count > 1")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sonicat.llm import decontaminate, hamming, language, licenses, markov, neardup, packing, quality, repeats, tokenfiles
 from sonicat.llm.suffixes import sorted_suffixes
 from sonicat.llm.tokens import Encoder, tokenizer_file, tokenizer_text
@@ -120,6 +121,19 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert sorted(r["doc_id"] for r in kept.where("length(trim(text)) > 1").collect()) == sorted(k for k in sets if label[k] == k and len((texts()[k // 3] or "").strip()) > 1)
 
 
+def test_the_pipeline_links_texts_from_four_fifths_on(spark):
+    # 60 words have 56 shingles, of which one changed word in the middle changes 5: 51 / 61 = 0.836.
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:30], "changed", *words[31:]])), (3, " ".join(reversed(words)))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
+    assert neardup.drop_near_duplicates(docs, similarity=(85, 100)).count() == 3
+
+
+def test_fewer_alike_pairs_take_more_trees():
+    assert [neardup._trees((n, 100)) for n in (85, 80, 100)] == [4, 5, 1]
+
+
 def test_suffixes_are_sorted():
     pick = random.Random(3)
     for letters, most in ((1, 5), (2, 20), (9, 1 << 20)):
