@@ -1,11 +1,14 @@
 """A hidden Markov language model over whole words.
 
-Word counts over all training texts give every word a smoothed probability. The
-most frequent words are symbols of their own, and all others share one symbol,
-within which a word keeps its share of their probability. Hidden states emit
-symbols. Tasks count expected transitions and emissions over their own texts
-(Baum-Welch), Spark adds the counts up, and the next round starts from the sums.
-The scaled forward recursion then gives the exact probability of any text.
+Word counts over all training texts give every word a smoothed probability. Hidden
+states emit words. Tasks count expected transitions and emissions over their own
+texts (Baum-Welch), Spark adds the counts up, and the next round starts from the
+sums. The scaled forward recursion then gives the exact probability of any text.
+
+Every task holds the emissions of the most frequent words. Those of all others stay
+in Spark: texts are dealt into chunks, each with a list of its rarer words. A chunk
+sends its expected counts of these words, in packs by the words' hashes, to where
+the packs of all chunks are added up, and gets the sums of its own words back.
 """
 
 from collections.abc import Iterator
@@ -16,12 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonicat.llm.textbytes import LOWER, NOT_SPACE, slices, word_hashes, words
+from sonicat.llm.textbytes import LOWER, NOT_SPACE, mix64, slices, word_hashes, words
 from sonicat.workspace import materialize, run_dir
 
 STATES = 6
 ROUNDS = 5
-#: Words with a symbol of their own.
+#: Words whose emissions every task holds; the others' are exchanged between chunks of texts.
 SYMBOLS = 4096
 #: Words whose counts every task holds; the others' are joined.
 COMMON = 400_000
@@ -33,8 +36,12 @@ SMOOTHING = 0.1
 
 _END = np.uint64(0x9E3779B97F4A7C15)
 _FLUSH = 500_000
-#: Words whose texts a task sorts by length before it trains on them.
-_SORTED = 8_000_000
+#: A chunk of texts ends after so many words.
+CHUNK = 4_000_000
+#: Distinct words to a pack, over all chunks.
+PACK = 5_000
+#: Place of a chunk's list of words, before its packs and texts.
+_WORDS = -(1 << 62)
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -175,24 +182,138 @@ class Chain:
         return np.concatenate([chance[: live[0]].sum(axis=0), (moves * self.moves).ravel(), emitted.ravel()])
 
 
-def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The texts' symbols, up to ``TOGETHER`` whole texts of similar length at a time."""
-    waiting, size = [], 0
+class Rarer:
+    """What gives the rarer words of a chunk their emissions: how the states share such words, and their smoothed number."""
 
-    def ready() -> Iterator[list[np.ndarray]]:
-        waiting.sort(key=len, reverse=True)
-        for k in range(0, len(waiting), TOGETHER):
-            yield waiting[k : k + TOGETHER]
+    def __init__(self, packs: int, total: float, states: int):
+        self.packs, self.total, self.shares = packs, total, np.full(states, 1 / states)
 
+    def order(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' places pack by pack, and where each pack starts."""
+        pack = (mix64(keys) % np.uint64(self.packs)).astype(np.int64)
+        return np.argsort(pack, kind="stable"), np.concatenate(([0], np.cumsum(np.bincount(pack, minlength=self.packs))))
+
+    def extend(self, chain: Chain, keys: np.ndarray, packs: list[bytes]) -> Chain:
+        """The chain with the chunk's own words in place of the symbol that stands for all of them."""
+        emits = np.full((len(keys), len(self.shares)), SMOOTHING / self.total)
+        if packs:
+            counts = np.frombuffer(b"".join(packs), dtype="<f4").reshape(emits.shape)
+            emits[self.order(keys)[0]] = (counts / self.shares + SMOOTHING) / self.total
+        return Chain(chain.start, chain.moves, np.concatenate([chain.emits[:-1], emits * chain.emits[-1]]))
+
+
+def _packed(symbols: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their next ones, and so on: the higher ones are mostly zeros, which compress well."""
+    return np.ascontiguousarray(symbols.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, list[bytes], list[int], list[np.ndarray]]]:
+    """(chunk, its rarer words, packs of their counts, rows, the rows' symbols) from rows sorted by chunk and place."""
+    chunk, keys, packs, rows, texts = None, None, [], [], []
+    for batch in batches:
+        for own, place, data in zip(*(batch[c].to_pylist() for c in ("chunk", "place", "data")), strict=True):
+            if own != chunk:
+                if chunk is not None:
+                    yield chunk, keys, packs, rows, texts
+                chunk, keys, packs, rows, texts = own, np.frombuffer(data, dtype="<u8"), [], [], []
+            elif place < 0:
+                packs.append(data)
+            else:
+                rows.append(place)
+                texts.append(_unpacked(data))
+    if chunk is not None:
+        yield chunk, keys, packs, rows, texts
+
+
+def _by_length(rows: list[int], texts: list[np.ndarray]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Up to ``TOGETHER`` texts of similar length at a time."""
+    order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
+    for k in range(0, len(order), TOGETHER):
+        yield [rows[i] for i in order[k : k + TOGETHER]], [texts[i] for i in order[k : k + TOGETHER]]
+
+
+def _gathered(ready: DataFrame, sums: DataFrame | None) -> DataFrame:
+    """Whole chunks: their words, the packs of counts that they get back, and their texts."""
+    rows = ready.select("chunk", "place", "data")
+    if sums is not None:
+        rows = rows.unionByName(sums.where("chunk >= 0"))
+    return rows.repartition("chunk").sortWithinPartitions("chunk", "place")
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], packs: int, states: int) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by pack to each chunk's words' counts over all chunks. Pack -1 has the tasks' other counts."""
+
+    def sums(pack: int, chunks: list[int], keys: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+        _, at = np.unique(np.frombuffer(b"".join(keys), dtype="<u8"), return_inverse=True)
+        each = np.frombuffer(b"".join(counts), dtype="<f4").reshape(-1, states)
+        total = np.stack([np.bincount(at, weights=each[:, k]) for k in range(states)], axis=1).astype("<f4")[at]
+        edges = np.cumsum([0, *(len(k) // 8 for k in keys)]).tolist()
+        data = [total[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array([pack - packs] * len(chunks), pa.int64()), pa.array(data, pa.binary())], names=["chunk", "place", "data"])
+
+    last, held, others = None, ([], [], []), None
     for batch in batches:
-        if len(batch):
-            flat, sizes = _flat(batch["symbols"])
-            waiting += np.split(flat, np.cumsum(sizes)[:-1])
-            size += len(flat)
-        if size > _SORTED:
-            yield from ready()
-            waiting, size = [], 0
-    yield from ready()
+        for pack, *facts in zip(*(batch[c].to_pylist() for c in ("pack", "chunk", "keys", "counts")), strict=True):
+            if pack < 0:
+                own = np.frombuffer(facts[2], dtype="<f8")
+                others = own if others is None else others + own
+                continue
+            if pack != last and held[0]:
+                yield sums(last, *held)
+                held = ([], [], [])
+            last = pack
+            for values, value in zip(held, facts, strict=True):
+                values.append(value)
+    if held[0]:
+        yield sums(last, *held)
+    if others is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([0]), pa.array([others.tobytes()], pa.binary())], names=["chunk", "place", "data"])
+
+
+def _expected_counts(ready: DataFrame, sums: DataFrame | None, chain: Chain, rarer: Rarer, path: str) -> tuple[np.ndarray, DataFrame]:
+    """Expected counts with all rarer words as the last symbol, and the sums of these words' own counts for each chunk."""
+    shared = ready.sparkSession.sparkContext.broadcast((chain, rarer))
+    states, top = len(chain.start), len(chain.emits) - 1
+    fixed = states + states * states + top * states
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain, rarer = shared.value
+        total = np.zeros(fixed + states)
+        for chunk, keys, packs, rows, texts in _chunks(batches):
+            own, counts = rarer.extend(chain, keys, packs), np.zeros((len(keys), states))
+            for _, some in _by_length(rows, texts):
+                found = own.expected(some)
+                total[:fixed] += found[:fixed]
+                counts += found[fixed:].reshape(-1, states)
+            total[fixed:] += counts.sum(axis=0)
+            order, edges = rarer.order(keys)
+            keys, counts = keys[order], counts[order].astype("<f4")
+            some = np.flatnonzero(np.diff(edges)).tolist()
+            parts = [slice(edges[k], edges[k + 1]) for k in some]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(some, pa.int64()), pa.array([chunk] * len(some), pa.int64()), pa.array([keys[x].tobytes() for x in parts], pa.binary()), pa.array([counts[x].tobytes() for x in parts], pa.binary())],
+                names=["pack", "chunk", "keys", "counts"],
+            )
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([-1]), pa.array([b""], pa.binary()), pa.array([total.tobytes()], pa.binary())], names=["pack", "chunk", "keys", "counts"])
+
+    # Every round shuffles the texts anew, so Spark should not keep the files of those before.
+    spark, setting = ready.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    packs = rarer.packs
+    sent = _gathered(ready.where("learn or place < 0"), sums).mapInArrow(expect, "pack bigint, chunk bigint, keys binary, counts binary")
+    sent = sent.repartition("pack").sortWithinPartitions("pack")
+    summed = sent.mapInArrow(lambda batches: _add_up(batches, packs, states), "chunk bigint, place bigint, data binary")
+    spark.conf.set(setting, "true")
+    try:
+        sums = materialize(summed, path)
+    finally:
+        spark.conf.set(setting, before)
+    return np.frombuffer(sums.where("chunk < 0").first()["data"], dtype="<f8"), sums
 
 
 def score_texts(
@@ -201,11 +322,12 @@ def score_texts(
     """Per row: its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``training`` is a condition on the rows of ``docs`` that the model learns
-    from. A text's tokens are its words, A-Z lower-cased, and its end, so a null
-    or empty text has one. ``n_known`` counts those that training has.
-    ``base_score`` is the log10 probability of the tokens one by one, ``score``
-    that of their sequence under the hidden Markov model. Rows that repeat an id
-    are scored each. Without training rows every token has probability 1.
+    from, in at least one round. A text's tokens are its words, A-Z lower-cased,
+    and its end, so a null or empty text has one. ``n_known`` counts those that
+    training has. ``base_score`` is the log10 probability of the tokens one by
+    one, ``score`` that of their sequence under the hidden Markov model. Rows
+    that repeat an id are scored each. Without training rows every token has
+    probability 1.
     """
     spark = docs.sparkSession
     work = run_dir(spark, "markov")
@@ -221,49 +343,73 @@ def score_texts(
     shares[-1] = max(1 - shares.sum(), SMOOTHING / whole)
     other = len(shares) - 1
     order = np.argsort(keys)
-    common = spark.sparkContext.broadcast((keys[order], np.log10((n[order] + SMOOTHING) / whole), np.minimum(order, other).astype(np.uint16)))
+    common = spark.sparkContext.broadcast((keys[order], np.log10((n[order] + SMOOTHING) / whole), np.minimum(order, other).astype(np.uint32)))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs, numbers = common.value
-        row = TaskContext.get().partitionId() << 33
+        row = chunk = TaskContext.get().partitionId() << 33
+        # The chunk's rarer words in order, and their numbers, given as they come.
+        own, given, size_of_chunk, schema = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), 0, None
+
+        def words_of_chunk() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"chunk": chunk, "place": _WORDS, "data": own[np.argsort(given)].tobytes()}], schema=schema)
+
         for batch in batches:
             for first, tokens, offsets in _tokens(batch["text"]):
                 distinct, which = np.unique(tokens, return_inverse=True)
                 at = np.minimum(np.searchsorted(known, distinct), max(0, len(known) - 1))
                 found = known[at] == distinct if len(known) else np.zeros(len(distinct), dtype=bool)
                 log = np.where(found, logs[at] if len(known) else 0.0, 0.0)[which]
-                symbol = np.where(found, numbers[at] if len(known) else other, other).astype("<u2")[which]
-                is_other, found = symbol == other, found[which]
+                symbol = np.where(found, numbers[at] if len(known) else other, other).astype("<u4")
+                rarer = np.flatnonzero(symbol == other)
+                new = np.setdiff1d(distinct[rarer], own, assume_unique=True)
+                own, given = np.concatenate([own, new]), np.concatenate([given, len(own) + np.arange(len(new))])
+                sort = np.argsort(own, kind="stable")
+                own, given = own[sort], given[sort]
+                symbol[rarer] += given[np.searchsorted(own, distinct[rarer])].astype("<u4")
+                symbol, found = symbol[which], found[which]
                 size = len(offsets) - 1
                 of = np.repeat(np.arange(size), np.diff(offsets))
-                add = lambda values, chosen: pa.array(np.bincount(of[chosen], weights=values[chosen], minlength=size))
+                add = lambda values: pa.array(np.bincount(of, weights=values, minlength=size))
                 rare = np.flatnonzero(~found)
                 listed = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, offsets), pa.int32()), pa.array(tokens[rare].view(np.int64)))
-                raw, bounds = symbol.tobytes(), (2 * offsets).tolist()
+                bounds = offsets.tolist()
                 some = batch.slice(first, size)
-                yield pa.RecordBatch.from_arrays(
+                ready = pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.arange(row, row + size)), some["id"], some["learn"], pa.array(np.diff(offsets)),
-                        add(found.astype(float), slice(None)).cast(pa.int64()), add(log, slice(None)), add(log, is_other),
-                        add(is_other.astype(float), slice(None)).cast(pa.int64()), listed,
-                        pa.array([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
+                        some["id"], some["learn"], pa.array(np.diff(offsets)), add(found.astype(float)).cast(pa.int64()), add(log), listed,
+                        pa.array(np.full(size, chunk)), pa.array(np.arange(row, row + size)),
+                        pa.array([_packed(symbol[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
                     ],
-                    names=["row", "id", "learn", "n_tokens", "n_common", "log_common", "log_other", "n_other", "rare", "symbols"],
+                    names=["id", "learn", "n_tokens", "n_common", "log_common", "rare", "chunk", "place", "data"],
                 )
+                schema = pa.schema([f.with_nullable(True) for f in ready.schema])
+                yield ready
                 row += size
+                size_of_chunk += len(tokens)
+                if size_of_chunk > CHUNK:
+                    yield words_of_chunk()
+                    own, given, size_of_chunk, chunk = own[:0], given[:0], 0, row
+        if size_of_chunk:
+            yield words_of_chunk()
 
     kind = docs.schema[id].dataType.simpleString()
-    schema = f"row bigint, id {kind}, learn boolean, n_tokens bigint, n_common bigint, log_common double, log_other double, n_other bigint, rare array<bigint>, symbols binary"
+    schema = f"id {kind}, learn boolean, n_tokens bigint, n_common bigint, log_common double, rare array<bigint>, chunk bigint, place bigint, data binary"
     ready = materialize(rows.mapInArrow(prepare, schema), f"{work}/ready")
 
-    chain = Chain.first(shares, states)
-    for _ in range(rounds if total else 0):
-        chain = Chain.of_counts(_expected_counts(ready, chain, states + states * states + len(shares) * states), shares, states)
+    chain, sums = Chain.first(shares, states), None
+    rarer = Rarer(-(-max(1, distinct - other) // PACK), float(whole * shares[-1]), states)
+    for step in range(max(1, rounds) if total else 0):
+        # A round reads the sums of the one before, and writes over those before that.
+        found, sums = _expected_counts(ready, sums, chain, rarer, f"{work}/sums-{step % 2}")
+        chain = Chain.of_counts(found, shares, states)
+        rarer.shares = (found[-states:] + SMOOTHING) / (found[-states:] + SMOOTHING).sum()
 
-    rare = ready.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times"))
+    texts = ready.where("place >= 0").withColumnRenamed("place", "row")
+    rare = texts.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times"))
     chance = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(float(whole)))
     rare = rare.join(counts, "key", "left").groupBy("row").agg(F.sum(F.col("times") * chance).alias("log_rare"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"))
-    scored = _forward_scores(ready, chain)
+    scored = texts.select("row", "id", "n_tokens", "n_common", "log_common").join(_forward_scores(ready, sums, chain, rarer), "row")
     joined = scored.join(rare, "row", "left").na.fill(0, ["log_rare", "n_rare"])
     return joined.select(
         F.col("id").alias(id),
@@ -271,41 +417,19 @@ def score_texts(
         (F.col("n_common") + F.col("n_rare")).alias("n_known"),
         F.lit(int(total)).cast("bigint").alias("train_tokens"),
         (F.col("log_common") + F.col("log_rare")).alias("base_score"),
-        (F.col("log_chain") + F.col("log_other") + F.col("log_rare") - F.col("n_other") * float(np.log10(shares[-1]))).alias("score"),
+        F.col("log_chain").alias("score"),
     )
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = column.to_pylist()
-    return np.frombuffer(b"".join(texts), dtype="<u2"), np.array([len(t) // 2 for t in texts], dtype=np.int64)
-
-
-def _expected_counts(ready: DataFrame, chain: Chain, cells: int) -> np.ndarray:
-    shared = ready.sparkSession.sparkContext.broadcast(chain)
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells)
-        for texts in _by_length(batches):
-            total += shared.value.expected(texts)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["cell", "n"])
-
-    sums = ready.where("learn").select("symbols").mapInArrow(expect, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    found = np.zeros(cells)
-    found[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    return found
-
-
-def _forward_scores(ready: DataFrame, chain: Chain) -> DataFrame:
-    shared = ready.sparkSession.sparkContext.broadcast(chain)
-    kept = [f for f in ready.schema.fieldNames() if f not in ("symbols", "rare", "learn")]
+def _forward_scores(ready: DataFrame, sums: DataFrame | None, chain: Chain, rarer: Rarer) -> DataFrame:
+    """The log10 probability of each ``row``'s text."""
+    shared = ready.sparkSession.sparkContext.broadcast((chain, rarer))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                flat, sizes = _flat(batch["symbols"])
-                logs = shared.value.forward(np.split(flat, np.cumsum(sizes)[:-1])) / np.log(10)
-                yield pa.RecordBatch.from_arrays([*(batch[f] for f in kept), pa.array(logs)], names=[*kept, "log_chain"])
+        chain, rarer = shared.value
+        for _, keys, packs, rows, texts in _chunks(batches):
+            own = rarer.extend(chain, keys, packs)
+            for some, symbols in _by_length(rows, texts):
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(own.forward(symbols) / np.log(10))], names=["row", "log_chain"])
 
-    kinds = ", ".join(f"{f} {ready.schema[f].dataType.simpleString()}" for f in kept)
-    return ready.select(*kept, "symbols").mapInArrow(rate, f"{kinds}, log_chain double")
+    return _gathered(ready, sums).mapInArrow(rate, "row bigint, log_chain double")

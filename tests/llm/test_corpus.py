@@ -200,7 +200,7 @@ def test_chain_probabilities_of_all_sequences_add_up():
     assert chain.expected(np.stack(every))[-6:].sum() == pytest.approx(81)
 
 
-def test_training_counts_every_transition_of_whole_texts(spark, monkeypatch):
+def test_training_counts_every_transition_of_whole_texts(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(markov, "STEPS", 4)
     pick = np.random.default_rng(6)
     chain = markov.Chain(np.array([0.7, 0.3]), np.array([[0.8, 0.2], [0.4, 0.6]]), np.array([[0.5, 0.1], [0.3, 0.3], [0.2, 0.6]]))
@@ -215,8 +215,24 @@ def test_training_counts_every_transition_of_whole_texts(spark, monkeypatch):
             np.add.at(emits, (symbols, list(path)), chance)
     expected = np.concatenate([start, moves.ravel(), emits.ravel()])
     assert chain.expected(sequences) == pytest.approx(expected)
-    ready = spark.createDataFrame([(True, bytearray(s.tobytes())) for s in sequences], "learn boolean, symbols binary")
-    assert markov._expected_counts(ready, chain, len(expected)) == pytest.approx(expected)
+    rows = [(None, 0, markov._WORDS, bytearray()), *((True, 0, k, bytearray(markov._packed(s))) for k, s in enumerate(sequences))]
+    ready = spark.createDataFrame(rows, "learn boolean, chunk bigint, place bigint, data binary")
+    found, _ = markov._expected_counts(ready, None, markov.Chain(chain.start, chain.moves, np.vstack([chain.emits, [[0, 0]]])), markov.Rarer(1, 1.0, 2), f"{tmp_path}/sums")
+    assert found == pytest.approx([*expected, 0, 0])
+
+
+def test_rarer_words_have_emissions_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(markov, "CHUNK", 500)
+    monkeypatch.setattr(markov, "PACK", 7)
+    pick = random.Random(8)
+    write = lambda topic: " ".join(pick.choice(["the", f"{topic}{pick.randint(1, 40)}"]) for _ in range(60))
+    mixed = lambda: " ".join(a if k % 2 else b for k, (a, b) in enumerate(zip(write("x").split(), write("y").split(), strict=True)))
+    rows = [(i, write("xy"[i % 2])) for i in range(300)] + [(300 + i, mixed()) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    gain = {k: r["score"] - r["base_score"] for k, r in by_id(markov.score_texts(docs, F.col("doc_id") < 280, states=2, rounds=15, symbols=2)).items()}
+    assert min(gain[i] for i in range(280, 300)) > max(gain[i] for i in range(300, 320)) + 3
+    same = markov.score_texts(docs, F.col("doc_id") < 280, states=1, symbols=2).collect()
+    assert [r["score"] for r in same] == pytest.approx([r["base_score"] for r in same], rel=1e-3)
 
 
 def test_nearest_codes_equal_a_full_scan(spark):
