@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonicat.llm.frames import with_columns
+from sonicat.llm.frames import light, with_columns
 from sonicat.llm.textbytes import RangeHashes, Words, mix64, slices, words
 
+#: About so many rows of each language are learned from, and all rows of one that has fewer.
 SAMPLE_ROWS = 20_000
 #: Most frequent entries kept per language: words, and n-grams of each size.
 ENTRIES = 50_000
@@ -53,13 +54,13 @@ def train(
 ) -> dict:
     """Count words and n-grams of rows with a language; returns what :func:`identify` needs.
 
-    Of more than ``sample`` such rows, those with the smallest hashes of their
-    ids are used.
+    Of a language with more than ``sample`` rows about so many are used, chosen by
+    the hashes of their ids; of any other language all are.
     """
-    picked = docs.where(F.col(lang).isNotNull() & F.col(id).isNotNull()).select(F.col(id).alias("id")).distinct()
-    picked = picked.orderBy(F.xxhash64("id"), "id").limit(sample)
-    named = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-    rows = named.where("lang is not null").join(F.broadcast(picked), "id").select("text", "lang")
+    named = docs.where(F.col(lang).isNotNull() & F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    spot = F.shiftrightunsigned(F.xxhash64("id"), 11) * F.lit(2.0**-53)
+    rows = named.join(light(sizes), "lang").where(spot * F.col("rows") < sample).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -182,6 +182,11 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert quality.score(asked.select("text"), quality.train(nothing, nothing)).where("score <> 0.5").isEmpty()
 
 
+def test_every_language_is_learned_however_small_the_sample(spark):
+    rows = [(i, f"{lang} text", lang) for i, lang in enumerate(("aa", "bb", "cc"))]
+    assert language.train(spark.createDataFrame(rows, "doc_id int, text string, lang string"), sample=2)["langs"] == ["aa", "bb", "cc"]
+
+
 def test_markov_base_score_and_probabilities(docs, monkeypatch):
     monkeypatch.setattr(markov, "COMMON", 50)
     found = by_id(markov.score_texts(docs, F.col("doc_id") % 2 == 0, symbols=20, rounds=2))
