@@ -94,20 +94,8 @@ def catalog_feeds(spark: SparkSession, root: str, genre: str = cat.GENRE, offset
 
 
 def enriched_track_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The slice's track feed with its enrichment as flat columns."""
-    feed = catalog_feeds(spark, root).tracks
-    return feed.select(
-        "artist_id",
-        "album_id",
-        "id",
-        "name",
-        "track_number",
-        "popularity",
-        "release_year",
-        F.col("feature.danceability").alias("danceability"),
-        F.col("feature.energy").alias("energy"),
-        F.col("feature.instrumentalness").alias("instrumentalness"),
-    )
+    """The slice's track feed: the whole enriched records, with the artist and album that list them."""
+    return catalog_feeds(spark, root).tracks
 
 
 def publish_feeds(feeds: CatalogFeeds, target: TopicSource) -> None:
@@ -171,12 +159,14 @@ SLICE_RELEASE_REPORTS_SQL = _slice_release_reports_sql()
 def _enrich_catalog_sql() -> str:
     from sonicat.plans.oracle_sql import CURRENT_ALBUMS, CURRENT_FEATURES, CURRENT_POPULARITY, DISTINCT_TRACKS, SLICE_ARTISTS
 
+    listed = ", ".join(f"t.{name}" for name in TRACK_FIELDS[:14])
+    feature = ", ".join(f"'{name}': f.{name}" for name in schemas.FEATURE.fieldNames())
     return f"""
 WITH s AS ({SLICE_ARTISTS}),
 p AS (SELECT DISTINCT artist_id, album_id FROM artist_albums WHERE artist_id IN (SELECT id FROM s)),
 a AS (SELECT p.artist_id, p.album_id, ca.release_date FROM p JOIN ({CURRENT_ALBUMS}) ca ON ca.id = p.album_id)
-SELECT a.artist_id, a.album_id, t.id, t.name, t.track_number, pop.popularity, substr(a.release_date, 1, 4) AS release_year,
-       f.danceability, f.energy, f.instrumentalness
+SELECT a.artist_id, a.album_id, {listed}, CASE WHEN f.id IS NOT NULL THEN {{{feature}}} END AS feature, pop.popularity,
+       substr(a.release_date, 1, 4) AS release_year
 FROM a JOIN ({DISTINCT_TRACKS}) t ON t.album_id = a.album_id
 LEFT JOIN ({CURRENT_FEATURES}) f ON f.id = t.id LEFT JOIN ({CURRENT_POPULARITY}) pop ON pop.id = t.id
 """

@@ -94,8 +94,9 @@ def merge_by_key(spark: SparkSession, store: Store, name: str, updates: DataFram
     Merging is idempotent and order-free: the table is always the newest row
     per key over everything merged so far. A file store is partitioned by
     ``part`` (by default one of ``buckets`` hash buckets of the keys, as many
-    as the session's shuffle partitions unless given; a caller may pass a
-    column such as a month that keeps related keys together) and only the
+    as the session's shuffle partitions unless given; their number is fixed when
+    the collection is created and is part of each bucket's name. A caller may pass
+    a column such as a month that keeps related keys together) and only the
     partitions the updates touch are read, merged and replaced, each by one
     task. The merged partitions are written to ``scratch`` first, so the
     collection is never overwritten while it is read. Other stores are
@@ -108,8 +109,9 @@ def merge_by_key(spark: SparkSession, store: Store, name: str, updates: DataFram
         stored = read_collection(spark, store, name)
         return stored.drop(MERGE_PART) if MERGE_PART in stored.columns else stored
     if part is None:
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        part = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+        bucket = read_collection(spark, store, name).select(MERGE_PART).first() if exists and store.is_files else None
+        buckets = int(bucket[0].partition("x")[0]) if bucket else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        part = F.concat(F.lit(f"{buckets}x"), F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     updates = updates.withColumn(MERGE_PART, part)
     merged = updates
     if exists:
