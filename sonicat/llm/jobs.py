@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicat.llm import decontaminate, hamming, language, licenses, markov, neardup, packing, quality, repeats, tokenfiles
+from sonicat.llm import decontaminate, hamming, language, licenses, markov, neardup, packing, personal, quality, repeats, tokenfiles
 from sonicat.llm.tokens import tokenizer_file
 from sonicat.workspace import run_dir
 
@@ -117,3 +117,13 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     found = repeats.repeated_spans(table(spark, root, "documents"))
     size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """The e-mail and IP addresses, card and phone numbers in each document: sure ones by kind, and all spans."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(docs, personal.train(docs))
+    place = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    sure = F.filter("personal", lambda s: s["sure"])
+    counts = [F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(place(sure), 256).alias("base_sha256"), place(F.col("personal")).alias("spans"))
