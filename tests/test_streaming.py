@@ -1,6 +1,7 @@
 """Streaming jobs: equal to their batch forms, and restarts add nothing."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -121,10 +122,10 @@ def test_redelivery_filter_matches_brute_force_and_survives_restart(spark, odd_r
     want = brute_force_originals([r.asDict() for r in rows])
     source, store, ck = TopicSource("parquet", log_dir), Store("parquet", str(tmp_path / "s")), str(tmp_path / "ck")
     run(dedupe.stream_dedupe_tracks(spark, source, store, ck, DRAIN))
-    got = sorted((r.partition, r.offset) for r in read_collection(spark, store, "Tracks").collect())
+    got = sorted((r.partition, r.offset) for r in dedupe.read_originals(spark, store).collect())
     assert got == want
     run(dedupe.stream_dedupe_tracks(spark, source, store, ck, DRAIN))
-    assert read_collection(spark, store, "Tracks").count() == len(want)
+    assert dedupe.read_originals(spark, store).count() == len(want)
 
 
 def test_published_records_decode_back_to_feed_rows(spark, data_root_dir, tmp_path):
@@ -164,3 +165,21 @@ def test_sorted_report_is_in_order(spark, mid_root):
     rows = [(r.year, r.month) for r in report_jobs.sort_report(spark, mid_root).collect()]
     key = [(y is not None, y or 0, m is not None, m or 0) for y, m in rows]
     assert key == sorted(key)
+
+
+def test_redeliveries_are_found_in_any_order_of_arrival(spark, tmp_path):
+    # Made-up messages of few payloads, close in time, so that most have several possible originals.
+    rnd = random.Random(4)
+    start = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for n in range(700):
+        value = rnd.choice([b'{"id":"a"}', b'{"id":"b"}', None])
+        rows.append(("tracks", rnd.randrange(2), n, start + dt.timedelta(seconds=rnd.choice([0, 300, 600, 601, rnd.randrange(60_000)])), None, value))
+    want = brute_force_originals([dict(zip(schemas.MESSAGE_LOG.fieldNames(), row)) for row in rows])
+    rnd.shuffle(rows)
+    source, store = TopicSource("parquet", str(tmp_path / "log")), Store("parquet", str(tmp_path / "store"))
+    for part in (rows[:100], rows[50:400], rows[400:], []):
+        if part:
+            spark.createDataFrame(part, schemas.MESSAGE_LOG).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        run(dedupe.stream_dedupe_tracks(spark, source, store, str(tmp_path / "ck"), DRAIN))
+    assert sorted((r.partition, r.offset) for r in dedupe.read_originals(spark, store).collect()) == want
