@@ -11,6 +11,7 @@ a lost executor recomputes at most one round.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonicat.operators.catalog import GENRE, has_genre
 from sonicat.operators.skew import HOT_ROWS, hot_keys, join_skewed
 from sonicat.workspace import materialize
 
@@ -174,3 +175,35 @@ def reach(seeds: DataFrame, credits: DataFrame, hops: int, work: str) -> DataFra
         frontier = materialize(nxt, f"{work}/frontier-{hop}")
         reached = materialize(reached.unionByName(frontier), f"{work}/reach-{hop}")
     return reached
+
+
+def genre_closeness(artists: DataFrame, tracks: DataFrame, work: str, genre: str = GENRE, damping: float = 0.85, tol: float = 5e-4, max_rounds: int = 200) -> DataFrame:
+    """For credited artists without a known genre: how closely they record with those of ``genre`` (artist_id, score).
+
+    Artists with a known genre score 1 or 0. Every other one scores ``damping`` times the
+    mean of its neighbours, weighted by shared tracks. Scores start at 0 and only rise.
+    A round adds at most ``damping`` of what the one before added, so what is left to add
+    is known; the rounds end when that is below ``tol`` of every score above 0 and no
+    further artist is reached.
+    """
+    known = F.exists("genres", lambda g: F.coalesce(g.rlike(r"(?U)\S"), F.lit(False)))
+    genres = artists.where(F.coalesce(known, F.lit(False))).select(F.col("id").alias("v"), has_genre(F.col("genres"), genre).cast("double").alias("fixed"))
+    nodes = materialize(vertices(tracks).join(genres, "v", "left"), f"{work}/nodes")
+    arcs = materialize(both_directions(co_credits(tracks)), f"{work}/weights")
+    weight = arcs.groupBy("dst").agg(F.sum("w").alias("total"))
+    unknown = nodes.where(F.col("fixed").isNull()).select(F.col("v").alias("dst"))
+    arcs = join_skewed(join_skewed(arcs, unknown, "dst", "left_semi"), weight, "dst").select("src", "dst", (damping * F.col("w") / F.col("total")).alias("share"))
+    arcs = materialize(arcs, f"{work}/arcs")
+    hubs = hot_keys(arcs, "src")
+    # Each round passes on only what the last one added.
+    added = nodes.where(F.col("fixed") > 0).select("v", F.col("fixed").alias("more"))
+    scores = unknown.select(F.col("dst").alias("v"), F.lit(0.0).alias("score"))
+    for step in range(max_rounds):
+        sent = join_skewed(arcs, added.withColumnRenamed("v", "src"), "src", heavy=hubs)
+        flow = sent.groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("more") * F.col("share")).alias("more"))
+        joined = materialize(scores.join(flow, "v", "left").na.fill(0.0, ["more"]).withColumn("score", F.col("score") + F.col("more")), f"{work}/round-{step}")
+        scores, added = joined.select("v", "score"), joined.where(F.col("more") > 0).select("v", "more")
+        most, least, new = joined.agg(F.max("more"), F.min(F.when(F.col("score") > 0, F.col("score"))), F.count(F.when((F.col("more") > 0) & (F.col("more") == F.col("score")), 1))).first()
+        if not most or (not new and most * damping / (1 - damping) <= tol * least):
+            return scores.select(F.col("v").alias("artist_id"), "score")
+    raise RuntimeError(f"scores did not settle in {max_rounds} rounds")

@@ -137,6 +137,23 @@ def slice_release_reports(spark: SparkSession, root: str) -> DataFrame:
     return write_release_reports(stored, Store("parquet", work + "/reports"))
 
 
+def slice_feature_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the slice's track feed, ingest it into the tracks store, report yearly means of six audio features."""
+    from sonicat.operators.reports import feature_means_by_year
+    from sonicat.sources.stores import Store, read_collection, write_collection
+    from sonicat.streaming.ingest import COLLECTIONS, ingest_tracks
+
+    work = run_dir(spark, "slice_feature_report")
+    topics, store = TopicSource("parquet", work + "/topics"), Store("parquet", work + "/store")
+    publish_topic(encode_records(catalog_feeds(spark, root).tracks, TRACK_FIELDS), topics, "tracks")
+    query = ingest_tracks(spark, topics, store, work + "/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    write_collection(feature_means_by_year(read_collection(spark, store, COLLECTIONS["tracks"])), store, "FeatureMeansByYear", "overwrite")
+    return read_collection(spark, store, "FeatureMeansByYear")
+
+
 def _slice_release_reports_sql() -> str:
     from sonicat.plans.oracle_sql import CURRENT_ALBUMS, SLICE_ARTISTS, parsed_date
 
@@ -173,3 +190,7 @@ LEFT JOIN ({CURRENT_FEATURES}) f ON f.id = t.id LEFT JOIN ({CURRENT_POPULARITY})
 
 
 ENRICH_CATALOG_SQL = _enrich_catalog_sql()
+SLICE_FEATURE_REPORT_SQL = f"""
+SELECT release_year, {', '.join(f'avg(feature.{name}) AS {name}' for name in schemas.REPORT_FEATURES)}
+FROM ({ENRICH_CATALOG_SQL}) WHERE release_year IS NOT NULL GROUP BY 1
+"""

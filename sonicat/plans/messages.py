@@ -120,6 +120,15 @@ def feature_report(spark: SparkSession, root: str) -> DataFrame:
     return read_collection(spark, store, "FeatureMeansByYear")
 
 
+def feature_report_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly feature report of the stored track messages, written and returned in order of release year."""
+    store = Store("parquet", run_dir(spark, "feature_report_sorted"))
+    report = feature_means_by_year(stored_rows(_topic(spark, root, "tracks"), "tracks"))
+    # One row for each year's text: small enough for a file that keeps its order.
+    write_collection(report.coalesce(1).sortWithinPartitions("release_year"), store, "FeatureMeansByYear", "overwrite")
+    return read_collection(spark, store, "FeatureMeansByYear").orderBy("release_year")
+
+
 def reconcile_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Stored track messages whose popularity or release year disagree with the catalog."""
     c = Catalog(spark, root)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicat.functions.records import decode_tracks
-from sonicat.operators import changes, fields, timeline
+from sonicat.operators import changes, charts, fields, graph, timeline
 from sonicat.operators.catalog import ALBUM_FIELDS
+from sonicat.operators.pages import page_items
 from sonicat.plans.oracle_sql import json_object, json_string
-from sonicat.sources.stores import Store, read_collection, write_collection
+from sonicat.sources.stores import Store, newest_per_key, read_collection, write_collection
 from sonicat.sources.tables import Catalog
 from sonicat.sources.topics import TopicSource, publish_topic
+from sonicat.streaming.current import MESSAGE_ORDER, RECORDS, identified_records
 from sonicat.workspace import materialize, run_dir
 
 
@@ -83,3 +85,66 @@ c AS (SELECT *, count(*) OVER (PARTITION BY id, version) AS fetches FROM v)
 SELECT {', '.join(ALBUM_FIELDS)}, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at) AS valid_to, fetches
 FROM c WHERE starts
 """
+
+
+def restore_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the artists, albums, artist_albums and tracks tables from the message log and the landed listings.
+
+    Each record is an id's newest message. A track comes once for each album that lists
+    it, or once without an album. The tables hold whole records; the result names them.
+    """
+    catalog, store = Catalog(spark, root), Store("parquet", run_dir(spark, "restore_catalog"))
+    newest = {topic: newest_per_key(identified_records(catalog.messages, topic), ["id"], MESSAGE_ORDER).drop(*MESSAGE_ORDER) for topic in RECORDS}
+    listed = page_items(catalog.listing_pages).where(F.col("id").isNotNull()).select("parent_type", "parent_id", "id").distinct()
+    albums_of = listed.where(F.col("parent_type") == "artist").select(F.col("parent_id").alias("artist_id"), F.col("id").alias("album_id"))
+    tracks_of = listed.where(F.col("parent_type") == "album").select("id", F.col("parent_id").alias("album_id"))
+    tables = {
+        "artists": (newest["artists"], "id", None),
+        "albums": (newest["albums"], "id", None),
+        "artist_albums": (albums_of, "album_id", "artist_id"),
+        "tracks": (newest["tracks"].join(tracks_of, "id", "left"), "id", "album_id"),
+    }
+    restored = None
+    for name, (table, id, parent) in tables.items():
+        write_collection(table, store, name, "overwrite")
+        stored = read_collection(spark, store, name)
+        column = lambda source: F.col(source) if source in stored.columns else F.lit(None).cast("string")
+        rows = stored.select(F.lit(name).alias("catalog_table"), F.col(id).alias("id"), column(parent).alias("parent_id"), column("name").alias("name"))
+        restored = rows if restored is None else restored.unionByName(rows)
+    return restored
+
+
+def _restore_catalog_sql() -> str:
+    record = f"""SELECT topic, {json_string('j', '$.id')} AS id, {json_string('j', '$.name')} AS name
+FROM (SELECT *, {json_object('value')} AS j FROM messages) WHERE {json_string('j', '$.id')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, {json_string('j', '$.id')} ORDER BY timestamp DESC, "partition" DESC, "offset" DESC) = 1"""
+    return f"""
+WITH r AS ({record}), l AS (SELECT DISTINCT parent_type, parent_id, item.id AS id FROM (SELECT *, unnest(items) AS item FROM listing_pages) WHERE item.id IS NOT NULL)
+SELECT topic AS catalog_table, id, NULL AS parent_id, name FROM r WHERE topic IN ('artists', 'albums')
+UNION ALL SELECT 'artist_albums', id, parent_id, NULL FROM l WHERE parent_type = 'artist'
+UNION ALL SELECT 'tracks', r.id, l.parent_id, r.name FROM r LEFT JOIN l ON l.id = r.id AND l.parent_type = 'album' WHERE r.topic = 'tracks'
+"""
+
+
+RESTORE_CATALOG_SQL = _restore_catalog_sql()
+
+
+def weekly_charts(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred most popular tracks at the end of every week, with their rank of the week before."""
+    return charts.weekly_charts(Catalog(spark, root).track_popularity, run_dir(spark, "weekly_charts"))
+
+
+WEEKLY_CHARTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM track_popularity),
+w AS (SELECT unnest(generate_series(date_trunc('week', min(fetched_at)::TIMESTAMP) + INTERVAL 7 DAY, date_trunc('week', max(fetched_at)::TIMESTAMP) + INTERVAL 7 DAY, INTERVAL 7 DAY)) AS ends FROM p),
+c AS (SELECT w.ends, p.id, arg_max(struct_pack(v := p.popularity), p.fetched_at).v AS popularity FROM w JOIN p ON p.fetched_at::TIMESTAMP < w.ends GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY ends ORDER BY popularity DESC, id) AS rank FROM c WHERE popularity IS NOT NULL QUALIFY rank <= 100)
+SELECT r.ends::DATE AS week_end, r.rank::INT AS rank, r.id, r.popularity, b.rank::INT AS previous_rank
+FROM r LEFT JOIN r b ON b.id = r.id AND b.ends = r.ends - INTERVAL 7 DAY
+"""
+
+
+def missed_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artists without a known genre, scored by how closely they record with the artists of the crawl's genre."""
+    catalog = Catalog(spark, root)
+    return graph.genre_closeness(catalog.artists, catalog.tracks, run_dir(spark, "missed_artists"))

@@ -66,3 +66,28 @@ def test_pagerank_of_an_empty_graph_is_empty(spark, tmp_path):
     edges = spark.createDataFrame([], "artist_a string, artist_b string, tracks long")
     ranks = graph.weighted_pagerank(edges, str(tmp_path))
     assert ranks.count() == 0 and ranks.columns == ["v", "rank"]
+
+
+def test_genre_closeness_solves_its_equations(spark, odd_root):
+    from sonicat.plans.upkeep import missed_artists
+
+    weights = {}
+    credits = {}
+    for row in spark.read.parquet(f"{odd_root}/tracks.parquet").select("id", "artists.id").toDF("id", "artists").collect():
+        credits.setdefault(row["id"], set()).update(a for a in row["artists"] or () if a is not None)
+    for ids in credits.values():
+        for a in ids:
+            weights.setdefault(a, {})
+            for b in ids - {a}:
+                weights[a][b] = weights[a].get(b, 0) + 1
+    fixed = {}
+    for row in spark.read.parquet(f"{odd_root}/artists.parquet").select("id", "genres").collect():
+        known = [g for g in row["genres"] or () if g is not None and g.strip()]
+        if known:
+            fixed[row["id"]] = float(any(g.lower() == "k-pop" for g in known))
+    score = {v: fixed.get(v, 0.0) for v in weights}
+    for _ in range(300):
+        score = {v: fixed[v] if v in fixed else 0.85 * sum(score[u] * w for u, w in near.items()) / max(1, sum(near.values())) for v, near in weights.items()}
+    got = {r["artist_id"]: r["score"] for r in missed_artists(spark, odd_root).collect()}
+    assert set(got) == set(weights) - set(fixed) and any(got.values())
+    assert all(abs(got[v] - score[v]) <= 1e-3 * score[v] for v in got)
