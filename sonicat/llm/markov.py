@@ -8,7 +8,8 @@ sums. The scaled forward recursion then gives the exact probability of any text.
 Every task holds the emissions of the most frequent words. Those of all others stay
 in Spark: texts are dealt into chunks, each with a list of its rarer words. A chunk
 sends its expected counts of these words, in packs by the words' hashes, to where
-the packs of all chunks are added up, and gets the sums of its own words back.
+the packs of all chunks are added up, and gets the sums of its own words back. On
+the way counts are rounded to two bytes.
 """
 
 from collections.abc import Iterator
@@ -182,6 +183,15 @@ class Chain:
         return np.concatenate([chance[: live[0]].sum(axis=0), (moves * self.moves).ravel(), emitted.ravel()])
 
 
+def _short(counts: np.ndarray) -> bytes:
+    """Expected counts as the upper halves of 32-bit floats: right to 0.2%, at any size."""
+    return ((counts.astype("<f4").view("<u4") + np.uint32(0x8000)) >> np.uint32(16)).astype("<u2").tobytes()
+
+
+def _counts(data: bytes, states: int) -> np.ndarray:
+    return (np.frombuffer(data, dtype="<u2").astype("<u4") << np.uint32(16)).view("<f4").reshape(-1, states)
+
+
 class Rarer:
     """What gives the rarer words of a chunk their emissions: how the states share such words, and their smoothed number."""
 
@@ -197,7 +207,7 @@ class Rarer:
         """The chain with the chunk's own words in place of the symbol that stands for all of them."""
         emits = np.full((len(keys), len(self.shares)), SMOOTHING / self.total)
         if packs:
-            counts = np.frombuffer(b"".join(packs), dtype="<f4").reshape(emits.shape)
+            counts = _counts(b"".join(packs), len(self.shares))
             emits[self.order(keys)[0]] = (counts / self.shares + SMOOTHING) / self.total
         return Chain(chain.start, chain.moves, np.concatenate([chain.emits[:-1], emits * chain.emits[-1]]))
 
@@ -249,10 +259,10 @@ def _add_up(batches: Iterator[pa.RecordBatch], packs: int, states: int) -> Itera
 
     def sums(pack: int, chunks: list[int], keys: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
         _, at = np.unique(np.frombuffer(b"".join(keys), dtype="<u8"), return_inverse=True)
-        each = np.frombuffer(b"".join(counts), dtype="<f4").reshape(-1, states)
-        total = np.stack([np.bincount(at, weights=each[:, k]) for k in range(states)], axis=1).astype("<f4")[at]
+        each = _counts(b"".join(counts), states)
+        total = np.stack([np.bincount(at, weights=each[:, k]) for k in range(states)], axis=1)[at]
         edges = np.cumsum([0, *(len(k) // 8 for k in keys)]).tolist()
-        data = [total[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        data = [_short(total[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
         return pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array([pack - packs] * len(chunks), pa.int64()), pa.array(data, pa.binary())], names=["chunk", "place", "data"])
 
     last, held, others = None, ([], [], []), None
@@ -291,11 +301,11 @@ def _expected_counts(ready: DataFrame, sums: DataFrame | None, chain: Chain, rar
                 counts += found[fixed:].reshape(-1, states)
             total[fixed:] += counts.sum(axis=0)
             order, edges = rarer.order(keys)
-            keys, counts = keys[order], counts[order].astype("<f4")
+            keys, counts = keys[order], counts[order]
             some = np.flatnonzero(np.diff(edges)).tolist()
             parts = [slice(edges[k], edges[k + 1]) for k in some]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int64()), pa.array([chunk] * len(some), pa.int64()), pa.array([keys[x].tobytes() for x in parts], pa.binary()), pa.array([counts[x].tobytes() for x in parts], pa.binary())],
+                [pa.array(some, pa.int64()), pa.array([chunk] * len(some), pa.int64()), pa.array([keys[x].tobytes() for x in parts], pa.binary()), pa.array([_short(counts[x]) for x in parts], pa.binary())],
                 names=["pack", "chunk", "keys", "counts"],
             )
         if total.any():
