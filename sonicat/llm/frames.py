@@ -1,5 +1,6 @@
 """Schemas of frames that keep their own columns next to new ones."""
 
+from pyarrow import Array, RecordBatch
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
@@ -12,6 +13,12 @@ def with_columns(docs: DataFrame, **types: str) -> StructType:
     return StructType([*kept, *new.values()])
 
 
+def filled(batch: RecordBatch, schema: StructType, **columns: Array) -> RecordBatch:
+    """``batch`` with the given columns, in the order of a schema made by :func:`with_columns`."""
+    own = dict(zip(batch.schema.names, batch.columns, strict=True)) | columns
+    return RecordBatch.from_arrays([own[name] for name in schema.names], names=schema.names)
+
+
 def unused(docs: DataFrame, name: str) -> str:
     """``name``, or a longer one where ``docs`` has a column of that name."""
     taken = {column.lower() for column in docs.columns}

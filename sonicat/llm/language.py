@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonicat.llm.frames import light, with_columns
+from sonicat.llm.frames import filled, light, with_columns
 from sonicat.llm.textbytes import RangeHashes, Words, mix64, slices, words
 
 #: About so many rows of each language are learned from, and all rows of one that has fewer.
@@ -130,13 +130,14 @@ def _word_scores(model: dict, starts: np.ndarray, ends: np.ndarray, ranges: Rang
 
 
 def identify(docs: DataFrame, model: dict, text: str = "text", name: str = "lang_pred", score: str = "score") -> DataFrame:
-    """``docs`` with each text's language and its probability among the learned ones.
+    """``docs`` with each text's language and its probability among the learned ones, which replace columns of their names.
 
     A null text, one without letters, and any text when no language was learned
     are ``und`` with probability 0. Of languages with equal totals the first in
     alphabetical order wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = with_columns(docs, **{name: "string", score: "double"})
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -153,6 +154,6 @@ def identify(docs: DataFrame, model: dict, text: str = "text", name: str = "lang
                 totals = np.exp(totals[some] - totals[some].max(axis=1, keepdims=True))
                 best[first + some] = totals.argmax(axis=1)
                 sure[first + some] = totals.max(axis=1) / totals.sum(axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs[best], pa.string()), pa.array(sure)], names=[*batch.schema.names, name, score])
+            yield filled(batch, schema, **{name: pa.array(langs[best], pa.string()), score: pa.array(sure)})
 
-    return docs.mapInArrow(rate, with_columns(docs, **{name: "string", score: "double"}))
+    return docs.mapInArrow(rate, schema)

@@ -27,8 +27,8 @@ from sonicat.workspace import materialize, run_dir
 SEQUENCE = 1024
 #: Sequences to a window, within which a source's tokens lie together.
 WINDOW = 256
-#: Sources beyond this number share queues, by a hash of their names.
-QUEUES = 1024
+#: Numbers that a task remembers about how windows are laid out.
+REMEMBERED = 6_000_000
 
 
 class Phase:
@@ -48,7 +48,7 @@ class Phase:
         """Per queue: its tokens before the window and after it, and the place of its first token there."""
         if window not in self.known:
             before, after = self.spent(window), self.spent(window + 1)
-            if len(self.known) > 2000:
+            if 3 * len(self.known) * len(before) > REMEMBERED:
                 self.known.clear()
             self.known[window] = before, after, self.place + before.sum() + np.cumsum(after - before) - (after - before)
         return self.known[window]
@@ -90,16 +90,14 @@ def pack(
     ``ids`` are little-endian 32-bit integers. Every document's ids, followed by
     ``end``, lie in exactly one piece each, and all sequences but the last are
     full. A null text is empty; a null source is a queue of its own; rows that
-    repeat an id are packed each. ``targets`` weighs sources by name, 1 for those
+    repeat an id are packed each; an empty table has no pieces. The driver and each
+    task hold about 200 bytes for each source. ``targets`` weighs sources by name, 1 for those
     that it leaves out; without it the corpus's own proportions hold.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer_text(tokenizer))
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), name.alias("queue"))
-    if rows.select("queue").distinct().limit(QUEUES + 1).count() > QUEUES:
-        named = F.col("queue").isin([f"={x}" for x in targets or {}])
-        rows = rows.withColumn("queue", F.when(named, F.col("queue")).otherwise(F.pmod(F.xxhash64("queue"), F.lit(QUEUES)).cast("string")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, spent = None, {}
@@ -134,10 +132,11 @@ def pack(
     tokens = np.array([totals[q] for q in names], dtype=np.int64)
     weights = tokens if targets is None else np.array([targets.get(q[1:], 1.0) for q in names], dtype=float)
     plan = phases(tokens, weights, sequence * window)
-    number = {queue: k for k, queue in enumerate(names)}
+    shared = spark.sparkContext.broadcast((plan, {queue: k for k, queue in enumerate(names)}))
     bases = light(bases)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plan, number = shared.value
         for batch in batches:
             for row in range(0, len(batch), 512):
                 some = batch.slice(row, 512)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonicat.llm.frames import with_columns
+from sonicat.llm.frames import filled, with_columns
 from sonicat.llm.textbytes import NOT_SPACE, mix64, slices, word_hashes, words
 
 SAMPLE_ROWS = 8_000
@@ -156,12 +156,13 @@ _NO_ROWS = pa.RecordBatch.from_pydict({"id": [], "text": [], "good": []}, schema
 
 
 def score(docs: DataFrame, model: dict, text: str = "text", name: str = "score") -> DataFrame:
-    """``docs`` with the probability that each text is good in a new column ``name``.
+    """``docs`` with the probability that each text is good in column ``name``, which replaces one of that name.
 
     Null and empty texts have no features and get the model's share for such
     texts. A model that saw no labelled row gives 0.5 to every text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = with_columns(docs, **{name: "double"})
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -173,6 +174,6 @@ def score(docs: DataFrame, model: dict, text: str = "text", name: str = "score")
                 for row, grams in features(batch[text]):
                     margin = weights[grams].sum() / max(np.sqrt(squares[grams].sum()), 1e-9) + model["bias"]
                     found[row] = 1 / (1 + np.exp(-np.clip(model["slope"] * margin + model["offset"], -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=[*batch.schema.names, name])
+            yield filled(batch, schema, **{name: pa.array(found)})
 
-    return docs.mapInArrow(rate, with_columns(docs, **{name: "double"}))
+    return docs.mapInArrow(rate, schema)

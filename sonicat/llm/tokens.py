@@ -5,8 +5,12 @@ start of a run of white space after a visible character, nor a letter followed
 by punctuation. The ids of a text are therefore those of its chunks between such
 places, and in a corpus the same chunks come again and again. Each chunk is
 encoded once and remembered, which takes a fraction of the time.
+
+Where a text spells out an added token such as ``<|endoftext|>``, it gets that
+token's id, as the tokenizer gives it.
 """
 
+import json
 import os
 from dataclasses import dataclass
 
@@ -51,11 +55,24 @@ def tokenizer_text(path: str) -> str:
         return file.read()
 
 
+def _added_tokens(definition: str) -> dict[bytes, int]:
+    """The tokens that are found in a text before it is split; raises a ValueError unless the tokenizer is a plain byte-level one."""
+    parts = json.loads(definition)
+    split = parts.get("pre_tokenizer") or {}
+    plain = parts.get("normalizer") is None and split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+    added = parts.get("added_tokens") or []
+    if not plain or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
+        raise ValueError("only byte-level tokenizers without normalizer, prefix space and tokens that take in white space are supported")
+    return {token["content"].encode(): token["id"] for token in sorted(added, key=lambda token: -len(token["content"]))}
+
+
 class Encoder:
-    """Encodes columns of text; ``end`` follows the ids of every row."""
+    """Encodes columns of text with a byte-level BPE tokenizer; ``end`` follows the ids of every row."""
 
     def __init__(self, definition: str, end: int = 0):
+        self.added = _added_tokens(definition)
         self.tokenizer = Tokenizer.from_str(definition)
+        # Chunks are encoded side by side, where pieces of different texts might spell out an added token.
         self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         lengths = [len(self.tokenizer.id_to_token(i) or "") for i in range(size)]
@@ -82,9 +99,28 @@ class Encoder:
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[1:-1] = (solid & ~NOT_SPACE[here]) | (_LETTER[before] & _MARK[here])
         cut[part.offsets] = True
+        for start, end in self._spelled_out(part):
+            cut[start : end + 1] = False
+            cut[[start, end]] = True
         edges = np.flatnonzero(cut)
         return edges[:-1], edges[1:]
 
+    def _spelled_out(self, part: Slice) -> list[tuple[int, int]]:
+        """Where rows spell out added tokens, from the left; the longest one counts."""
+        raw, found = part.data.tobytes(), []
+        for token in self.added:
+            start = raw.find(token)
+            while start >= 0:
+                row = np.searchsorted(part.offsets, start, side="right")
+                found.append((start, -len(token), start + len(token) <= part.offsets[row]))
+                start = raw.find(token, start + 1)
+        spans, last = [], 0
+        for start, size, inside in sorted(found):
+            if inside and start >= last:
+                last = start - size
+                spans.append((start, last))
+        return spans
+
     def _encode(self, part: Slice) -> Encoded:
         rows = part.last - part.first
         if len(part.data) == 0:
@@ -127,12 +163,21 @@ class Encoder:
         broken = NOT_SPACE[begin]
         sizes = np.zeros(len(keys), dtype=np.int64)
         pools = []
+        # Elsewhere a chunk never goes on from letters to marks, so only spelled-out tokens are found here.
+        longest = max(map(len, self.added), default=0)
+        for k in np.flatnonzero(lengths <= longest).tolist() if longest and any(token in raw for token in self.added) else ():
+            token = self.added.get(raw[starts[k] : ends[k]])
+            if token is not None:
+                sizes[k] = 1
+                pools.append((np.array([k]), np.array([token], dtype=np.uint32)))
+        listed = sizes > 0
+        alone &= ~listed
         if alone.any():
             some = np.flatnonzero(alone)
             parts = self._ids([raw[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)])
             sizes[some] = [len(p) for p in parts]
             pools.append((some, np.concatenate(parts)))
-        for group, gap in ((np.flatnonzero(~alone & ~broken), b""), (np.flatnonzero(~alone & broken), b"\n")):
+        for group, gap in ((np.flatnonzero(~alone & ~listed & ~broken), b""), (np.flatnonzero(~alone & ~listed & broken), b"\n")):
             if len(group) == 0:
                 continue
             ending = np.cumsum(lengths[group])
