@@ -1,29 +1,32 @@
 """Language identification by known words, backing off to shorter and shorter letter runs.
 
-The model holds, per language, the relative frequency of its common words and of
+The model holds the relative frequency of every word of each language, and of its
 letter n-grams. A word that any language knows is scored by its frequencies. One
 that none knows is scored by its longest n-grams of which some are known, down to
 single letters. A text's language is the one with the highest total.
+
+Only frequencies above zero are stored, so the model grows with what the languages
+hold and not with their number times all words. What a language lacks counts as
+equally rare in all of them, whatever the amount of text each was learned from.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonicat.llm.frames import filled, light, with_columns
+from sonicat.llm.frames import filled, with_columns
 from sonicat.llm.textbytes import RangeHashes, Words, mix64, slices, words
 
 #: About so many rows of each language are learned from, and all rows of one that has fewer.
 SAMPLE_ROWS = 20_000
-#: Most frequent entries kept per language: words, and n-grams of each size.
-ENTRIES = 50_000
 GRAMS = (4, 3, 2, 1)
 UNKNOWN = "und"
-#: Count that stands for an entry that a language lacks.
+#: Count that stands for an entry that a language lacks, in the language with the most text.
 _ABSENT = 0.1
 
 _letters: list[np.ndarray] = []
@@ -43,90 +46,115 @@ def _letter_words(column: pa.Array) -> Iterator[tuple[int, int, Words, RangeHash
         yield part.first, part.last, words(characters, begins[part.offsets], _is_letter()), RangeHashes(mix64(characters.astype(np.uint64)))
 
 
+def _each(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def _grams(starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Start of each n-gram of the given words, and how many each word has."""
     counts = np.maximum(ends - starts - size + 1, 0)
-    return np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts), counts
+    return _each(starts, counts), counts
+
+
+@dataclass
+class Table:
+    """Words, or n-grams of one size: sorted hashes, and for each its first entry; an entry is a language and a score."""
 
+    keys: np.ndarray
+    first: np.ndarray
+    langs: np.ndarray
+    scores: np.ndarray
 
-def train(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = SAMPLE_ROWS, entries: int = ENTRIES
-) -> dict:
+    @classmethod
+    def of(cls, keys: np.ndarray, langs: np.ndarray, counts: np.ndarray) -> "Table":
+        """Scores are logarithms of how much more frequent an entry is than one that is lacking."""
+        order = np.argsort(keys, kind="stable")
+        keys, langs, counts = keys[order], langs[order], counts[order]
+        totals = np.bincount(langs, weights=counts) if len(langs) else np.ones(1)
+        scores = np.log(counts / totals[langs] * totals.max() / _ABSENT).astype(np.float32)
+        distinct, first = np.unique(keys, return_index=True)
+        return cls(distinct, np.append(first, len(keys)), langs, scores)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(first entry, number of entries) of each key; none for one that is not known."""
+        if len(self.keys) == 0:
+            return (np.zeros(len(keys), dtype=np.int64),) * 2
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.first[at], np.where(self.keys[at] == keys, self.first[at + 1] - self.first[at], 0)
+
+
+def train(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = SAMPLE_ROWS) -> dict:
     """Count words and n-grams of rows with a language; returns what :func:`identify` needs.
 
     Of a language with more than ``sample`` rows about so many are used, chosen by
-    the hashes of their ids; of any other language all are.
+    the hashes of their ids; of any other language all are. Every word and n-gram
+    of these rows is kept, at about 14 bytes for each language that has it. A
+    language whose rows hold no letters is not learned.
     """
     named = docs.where(F.col(lang).isNotNull() & F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-    sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = sorted(tuple(row) for row in named.groupBy("lang").count().collect())
+    numbered = docs.sparkSession.createDataFrame([(k, *row) for k, row in enumerate(sizes)], "number smallint, lang string, rows bigint")
     spot = F.shiftrightunsigned(F.xxhash64("id"), 11) * F.lit(2.0**-53)
-    rows = named.join(light(sizes), "lang").where(spot * F.col("rows") < sample).select("text", "lang")
+    rows = named.join(F.broadcast(numbered), "lang").where(spot * F.col("rows") < sample).select("text", "number")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array(batch["lang"].to_pylist(), dtype=object)
+            numbers = batch["number"].to_numpy()
             for first, last, found, ranges in _letter_words(batch["text"]):
-                of_word = langs[first:last][found.rows]
-                for name in sorted(set(of_word)):
-                    own = of_word == name
+                of_word = numbers[first:last][found.rows]
+                for number in np.unique(of_word):
+                    own = of_word == number
                     starts, ends = found.starts[own], found.ends[own]
                     for size in (0, *GRAMS):
                         at, _ = _grams(starts, ends, size) if size else (starts, None)
                         keys, counts = np.unique(ranges.of(at, at + size if size else ends), return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([name] * len(keys), pa.string()), pa.array(np.full(len(keys), size)), pa.array(keys.view(np.int64)), pa.array(counts)],
-                            names=["lang", "size", "key", "n"],
-                        )
-
-    counts = rows.mapInArrow(count, "lang string, size bigint, key bigint, n bigint").groupBy("lang", "size", "key").agg(F.sum("n").alias("n"))
-    group = Window.partitionBy("lang", "size")
-    ranked = counts.withColumn("total", F.sum("n").over(group)).withColumn("rank", F.row_number().over(group.orderBy(F.desc("n"), "key")))
-    kept = ranked.where((F.col("rank") <= entries) & ((F.col("n") > 1) | (F.col("size") > 0))).drop("rank").toArrow()
-    langs = sorted(set(kept["lang"].to_pylist()))
-    model = {"langs": langs, "tables": {}}
-    sizes, key, n, total = (kept[c].to_numpy() for c in ("size", "key", "n", "total"))
-    of = np.searchsorted(np.array(langs), np.array(kept["lang"].to_pylist(), dtype=str)) if langs else np.zeros(0, dtype=int)
+                        columns = [np.full(len(keys), number), np.full(len(keys), size, dtype=np.int8), keys.view(np.int64), counts]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["number", "size", "key", "n"])
+
+    counted = rows.mapInArrow(count, "number smallint, size tinyint, key bigint, n bigint")
+    # Bounded by the sample.
+    kept = counted.groupBy("number", "size", "key").agg(F.sum("n").alias("n")).toArrow()
+    number, size, key, n = (kept[name].to_numpy() for name in ("number", "size", "key", "n"))
+    learned, number = np.unique(number, return_inverse=True)
+    number = number.astype(np.int16)
+    tables = {s: Table.of(key[size == s].view(np.uint64), number[size == s], n[size == s]) for s in (0, *GRAMS)}
+    return {"langs": [sizes[k][0] for k in learned], "tables": tables}
+
+
+def _word_entries(model: dict, starts: np.ndarray, ends: np.ndarray, ranges: RangeHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(number of entries of each word, their languages, their scores), word by word; those of n-grams are averaged."""
+    words_of, langs, scores = [], [], []
+    left = np.arange(len(starts))
     for size in (0, *GRAMS):
-        own = sizes == size
-        keys, at = np.unique(key[own].view(np.uint64), return_inverse=True)
-        logs = np.zeros((len(keys), len(langs)), dtype=np.float32)
-        for k in range(len(langs)):
-            mine = of[own] == k
-            all_words = float(total[own][mine][0]) if mine.any() else 1.0
-            logs[:, k] = np.log(_ABSENT / all_words)
-            logs[at[mine], k] = np.log(n[own][mine] / all_words)
-        model["tables"][size] = keys, logs
-    return model
-
-
-def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(whether each key is known, its row)."""
-    known, _ = table
-    if len(known) == 0:
-        return np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=np.int64)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return known[at] == keys, at
-
-
-def _word_scores(model: dict, starts: np.ndarray, ends: np.ndarray, ranges: RangeHashes, keys: np.ndarray) -> np.ndarray:
-    """Log frequency of each word in each language; 0 where nothing about it is known."""
-    scores = np.zeros((len(starts), len(model["langs"])))
-    found, at = _look_up(model["tables"][0], keys)
-    scores[found] = model["tables"][0][1][at[found]]
-    left = np.flatnonzero(~found)
-    for size in GRAMS:
+        places, parts = _grams(starts[left], ends[left], size) if size else (starts, np.ones(len(left), dtype=np.int64))
+        table: Table = model["tables"][size]
+        first, counts = table.find(ranges.of(places, places + size if size else ends))
+        of_part = np.repeat(np.arange(len(left)), parts)
+        known = np.bincount(of_part[counts > 0], minlength=len(left))
+        at, word = _each(first, counts), np.repeat(of_part, counts)
+        words_of.append(left[word])
+        langs.append(table.langs[at])
+        scores.append(table.scores[at] / known[word])
+        left = left[known == 0]
         if len(left) == 0:
             break
-        places, counts = _grams(starts[left], ends[left], size)
-        known, at = _look_up(model["tables"][size], ranges.of(places, places + size))
-        word = np.repeat(np.arange(len(left)), counts)[known]
-        some = np.bincount(word, minlength=len(left))
-        logs = model["tables"][size][1][at[known]]
-        for k in range(scores.shape[1]):
-            total = np.bincount(word, weights=logs[:, k], minlength=len(left))
-            scores[left, k] = np.where(some > 0, total / np.maximum(some, 1), scores[left, k])
-        left = left[some == 0]
-    return scores
+    word = np.concatenate(words_of)
+    order = np.argsort(word, kind="stable")
+    return np.bincount(word, minlength=len(starts)), np.concatenate(langs)[order], np.concatenate(scores)[order]
+
+
+def _totals(model: dict, found: Words, ranges: RangeHashes) -> np.ndarray:
+    """Each row's score in each language: the sum of its words' scores."""
+    _, example, which = np.unique(ranges.of(found.starts, found.ends), return_index=True, return_inverse=True)
+    counts, langs, scores = _word_entries(model, found.starts[example], found.ends[example], ranges)
+    first = np.cumsum(counts) - counts
+    pairs, times = np.unique(found.rows * len(example) + which, return_counts=True)
+    row, word = np.divmod(pairs, max(1, len(example)))
+    at = _each(first[word], counts[word])
+    cells = np.repeat(row, counts[word]) * len(model["langs"]) + langs[at]
+    shape = len(found.first) - 1, len(model["langs"])
+    return np.bincount(cells, weights=np.repeat(times, counts[word]) * scores[at], minlength=shape[0] * shape[1]).reshape(shape)
 
 
 def identify(docs: DataFrame, model: dict, text: str = "text", name: str = "lang_pred", score: str = "score") -> DataFrame:
@@ -146,10 +174,7 @@ def identify(docs: DataFrame, model: dict, text: str = "text", name: str = "lang
             best = np.full(len(batch), len(langs) - 1)
             sure = np.zeros(len(batch))
             for first, last, found, ranges in _letter_words(batch[text]) if len(langs) > 1 else ():
-                _, example, which = np.unique(keys := ranges.of(found.starts, found.ends), return_index=True, return_inverse=True)
-                logs = _word_scores(model, found.starts[example], found.ends[example], ranges, keys[example])
-                rows = found.rows
-                totals = np.stack([np.bincount(rows, weights=logs[which, k], minlength=last - first) for k in range(logs.shape[1])], axis=1)
+                totals = _totals(model, found, ranges)
                 some = np.flatnonzero(found.counts)
                 totals = np.exp(totals[some] - totals[some].max(axis=1, keepdims=True))
                 best[first + some] = totals.argmax(axis=1)
