@@ -19,8 +19,8 @@ from sonicat.llm.textbytes import ALPHANUMERIC, LOWER, RangeHashes, slices, word
 from sonicat.workspace import materialize, run_dir
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 2 << 20
-_FILTER_BITS = 20
+#: Bytes of item text searched for at a time; a task holds about five times as much.
+BLOCK_BYTES = 16 << 20
 
 
 class WindowSet:
@@ -28,16 +28,16 @@ class WindowSet:
 
     def __init__(self, items: list[tuple[str, str | None]], size: int):
         self.items = [item for item, _ in items]
-        self.text = []
-        keys, owners, begins, sizes = [], [], [], []
+        keys, owners, begins, sizes, raws, starts, ends = ([] for _ in range(7))
+        base = length_before = 0
         for part in slices(pa.array([text for _, text in items], pa.string())):
             data = LOWER[part.data]
             found = words(data, part.offsets, ALPHANUMERIC)
             ranges = RangeHashes(word_hashes(data, found))
-            raw = data.tobytes()
-            spans = zip(found.starts.tolist(), found.ends.tolist(), strict=True)
-            base = len(self.text)
-            self.text += [raw[a:b] for a, b in spans]
+            raws.append(data.tobytes())
+            starts.append(found.starts + length_before)
+            ends.append(found.ends + length_before)
+            length_before += len(data)
             for row, (lo, hi) in enumerate(zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True)):
                 if lo == hi:
                     continue
@@ -45,16 +45,26 @@ class WindowSet:
                 at = np.arange(lo, hi - length + 1)
                 keys.append(ranges.of(at, at + length))
                 begins.append(at + base)
-                owners.append(np.full(len(at), part.first + row))
-                sizes.append(np.full(len(at), length))
+                owners.append(np.full(len(at), part.first + row, dtype=np.int32))
+                sizes.append(np.full(len(at), length, dtype=np.int32))
+            base += len(found.starts)
         join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, dtype=kind)
         keys = join(keys, np.uint64)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.owners, self.begins, self.sizes = (join(x, np.int64)[order] for x in (owners, begins, sizes))
-        self.lengths = sorted(set(self.sizes.tolist()))
-        self.seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.seen[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+        self.owners, self.begins, self.sizes = (join(x, np.int32)[order].astype(np.int32) for x in (owners, begins, sizes))
+        self.lengths = np.unique(self.sizes).tolist()
+        # The text of every word, for comparing hits.
+        self.raw, self.starts, self.ends = b"".join(raws), join(starts, np.int32).astype(np.int32), join(ends, np.int32).astype(np.int32)
+        # Marks the first bits of all hashes, at least eight times as many places as hashes.
+        bits = max(16, (8 * len(keys)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.seen = np.zeros(1 << bits, dtype=bool)
+        self.seen[self.keys >> self.shift] = True
+
+    def words(self, first: int, count: int) -> list[bytes]:
+        spans = zip(self.starts[first : first + count].tolist(), self.ends[first : first + count].tolist(), strict=True)
+        return [self.raw[a:b] for a, b in spans]
 
     def search(self, data: np.ndarray, found) -> Iterator[tuple[int, int, int]]:
         """(first word, word count, item index) of every occurrence of a window."""
@@ -65,7 +75,7 @@ class WindowSet:
         for size in self.lengths:
             at = windows(found, size)
             keys = ranges.of(at, at + size)
-            maybe = np.flatnonzero(self.seen[keys >> np.uint64(64 - _FILTER_BITS)])
+            maybe = np.flatnonzero(self.seen[keys >> self.shift])
             at, keys = at[maybe], keys[maybe]
             lo = np.searchsorted(self.keys, keys, side="left")
             hi = np.searchsorted(self.keys, keys, side="right")
@@ -75,8 +85,7 @@ class WindowSet:
             for word, a, b in zip(at[hits].tolist(), lo[hits].tolist(), hi[hits].tolist(), strict=True):
                 here = [raw[s:e] for s, e in zip(found.starts[word : word + size].tolist(), found.ends[word : word + size].tolist(), strict=True)]
                 for k in range(a, b):
-                    begin = int(self.begins[k])
-                    if self.sizes[k] == size and self.text[begin : begin + size] == here:
+                    if self.sizes[k] == size and self.words(int(self.begins[k]), size) == here:
                         yield word, size, int(self.owners[k])
 
 

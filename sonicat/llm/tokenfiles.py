@@ -122,6 +122,31 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id: str = "d
     return listed
 
 
+class MappedSequences:
+    """The sequences of one finished file by number, read in place from a local or mounted disk.
+
+    ``file[i]`` is the pair of sequence *i*'s ids, a read-only numpy array, and its
+    mask, an Arrow array. Both lie in the mapped file: nothing is copied, and only
+    the pages that are looked at are read.
+    """
+
+    def __init__(self, path: str):
+        reader = pa.ipc.open_file(pa.memory_map(path))
+        self.batches = [reader.get_batch(k) for k in range(reader.num_record_batches)]
+        self.first = np.cumsum([0, *(batch.num_rows for batch in self.batches)])
+
+    def __len__(self) -> int:
+        return int(self.first[-1])
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        if not 0 <= i < len(self):
+            raise IndexError(i)
+        k = int(np.searchsorted(self.first, i, side="right")) - 1
+        ids, mask = (self.batches[k][name] for name in ("ids", "mask"))
+        length, row = ids.type.list_size, i - int(self.first[k])
+        return ids.values.slice(row * length, length).to_numpy(), mask.values.slice(row * length, length)
+
+
 def read_token_files(spark: SparkSession, listed: str, id: str = "doc_id", id_type: str = "bigint") -> DataFrame:
     """Per document: its id, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids`` (little-endian 32-bit integers)."""
     # One row per file: as many as the write had tasks.
