@@ -10,8 +10,9 @@ The cell side is picked from the data: for a ladder of sides, one
 aggregation measures how many points share a cell with the average point,
 and the largest side keeping that under ``per_cell`` is used. Dense regions
 therefore get small cells, and the work per query stays near
-``grids * per_cell`` at any catalog size. Distances are exact; neighbours
-are ranked by (distance, id).
+``grids * per_cell`` at any catalog size. Of many points at one place only the
+first few by id can be anyone's neighbours, so the others are left out before.
+Distances are exact; neighbours are ranked by (distance, id).
 """
 
 import random
@@ -19,6 +20,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sonicat.operators.skew import BROADCAST_ROWS
 from sonicat.workspace import materialize
 
 NEIGHBOUR_FEATURES = ("danceability", "energy", "acousticness", "instrumentalness", "liveness", "speechiness")
@@ -74,10 +76,19 @@ def _keyed(df: DataFrame, id_col: str, cols, side: float, grids: int, seed: int)
     return located.select(id_col, "x", key.alias("_key"))
 
 
+def eligible(candidates: DataFrame, k: int, cols) -> DataFrame:
+    """The points that can be among the ``k`` nearest of any: of those at one place, the first ``k`` + 1 by id."""
+    place = Window.partitionBy(*cols).orderBy("id")
+    return candidates.withColumn("_n", F.row_number().over(place)).where(F.col("_n") <= k + 1).drop("_n")
+
+
 def grid_neighbours(queries: DataFrame, candidates: DataFrame, side: float, k: int, cols, grids: int, seed: int) -> DataFrame:
     """Up to ``k`` nearest candidates met in a shared cell of one of the grids."""
     q = _keyed(queries, "track_id", cols, side, grids, seed).withColumnRenamed("x", "qx")
     c = _keyed(candidates, "neighbour_id", cols, side, grids, seed).withColumnRenamed("x", "cx")
+    if queries.count() * grids <= BROADCAST_ROWS:
+        # Candidates then meet the queries' cells where they are read, and those in other cells are never shuffled.
+        q = F.broadcast(q)
     return _closest(q.join(c, "_key"), k)
 
 
@@ -106,9 +117,12 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, cols=NEIGHBOU
     non-null. Returns (track_id, rank, neighbour_id, distance). Queries in
     sparse regions that meet fewer than ``k`` candidates are retried with
     cells twice as wide, up to ``max_side``, and those still short are compared
-    with all candidates. With ``work``, the result is
+    with all candidates. With ``work``, points and result are
     written there and the intermediate caches are released.
     """
+    candidates = eligible(candidates, k, cols)
+    if work is not None:
+        candidates, queries = materialize(candidates, f"{work}/points"), materialize(queries, f"{work}/queries")
     side = choose_side(candidates, cols, per_cell, seed)
     found = grid_neighbours(queries, candidates, side, k, cols, grids, seed).persist()
     cached = [found]

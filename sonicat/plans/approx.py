@@ -10,6 +10,8 @@ task.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonicat.operators import catalog as cat
+from sonicat.operators.skew import hot_keys
 from sonicat.plans.reports import enriched_tracks
 from sonicat.sources.tables import Catalog
 
@@ -19,8 +21,11 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_tracks_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct tracks per release-year text (within 5%)."""
-    tracks = enriched_tracks(spark, root, features=False).where(F.col("release_year").isNotNull())
-    return tracks.groupBy("release_year").agg(F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("approx_tracks"))
+    c = Catalog(spark, root)
+    # Sketches ignore repeated rows, so the listing is counted as it landed.
+    listed = c.tracks.select("id", "album_id")
+    tracks = cat.with_release_year(listed, cat.current_albums(c.albums), heavy=hot_keys(listed, "album_id"))
+    return tracks.where(F.col("release_year").isNotNull()).groupBy("release_year").agg(F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("approx_tracks"))
 
 
 def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
