@@ -122,7 +122,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, cols=NEIGHBOU
     """
     candidates = eligible(candidates, k, cols)
     if work is not None:
-        candidates, queries = materialize(candidates, f"{work}/points"), materialize(queries, f"{work}/queries")
+        # A point is small but meets many queries: spread them, so that reading them keeps every core busy.
+        spread = candidates.repartition(candidates.sparkSession.sparkContext.defaultParallelism)
+        candidates, queries = materialize(spread, f"{work}/points"), materialize(queries, f"{work}/queries")
     side = choose_side(candidates, cols, per_cell, seed)
     found = grid_neighbours(queries, candidates, side, k, cols, grids, seed).persist()
     cached = [found]
