@@ -15,6 +15,9 @@ from sonicat.operators.catalog import GENRE, has_genre
 from sonicat.operators.skew import HOT_ROWS, hot_keys, join_skewed
 from sonicat.workspace import materialize
 
+#: Arcs that one task joins in a round.
+ARCS_PER_PART = 1_000_000
+
 
 def track_credits(tracks: DataFrame) -> DataFrame:
     """Distinct (track_id, artist_id) credits over all rows of each track id."""
@@ -85,6 +88,33 @@ class RoundState:
         self.cached = []
 
 
+class Arcs:
+    """Weighted arcs (``src``, ``dst`` and more) that stay in place while each round brings them their sources' state.
+
+    They are cached by source, and a round shuffles only the state. A broadcast would
+    collect the whole state in Spark's driver, once a round. Only the arcs of hubs stay
+    spread and get a broadcast, of one row a hub.
+    """
+
+    def __init__(self, arcs: DataFrame, hubs: list):
+        self.hubs = hubs
+        self.parts = max(arcs.sparkSession.sparkContext.defaultParallelism, arcs.count() // ARCS_PER_PART + 1)
+        hot = F.col("src").isin(hubs)
+        self.spread = arcs.where(hot) if hubs else None
+        self.placed = (arcs.where(~hot) if hubs else arcs).repartition(self.parts, "src").sortWithinPartitions("src").persist()
+
+    def carry(self, state: DataFrame) -> DataFrame:
+        """Every arc whose source has a row in ``state`` (``v`` and more), with that row."""
+        state = state.withColumnRenamed("v", "src")
+        sent = self.placed.join(state.repartition(self.parts, "src").hint("merge"), "src")
+        if self.spread is None:
+            return sent
+        return sent.unionByName(self.spread.join(F.broadcast(state.where(F.col("src").isin(self.hubs))), "src"))
+
+    def close(self) -> None:
+        self.placed.unpersist()
+
+
 def connected_components(verts: DataFrame, edges: DataFrame, work: str, max_rounds: int = 500) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
@@ -132,7 +162,7 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
     arcs = materialize(both_directions(edges), f"{work}/weights")
     hubs = hot_keys(arcs, "src")
     out_w = arcs.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    arcs = materialize(join_skewed(arcs, out_w, "src", heavy=hubs).select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")), f"{work}/arcs")
+    shares = materialize(join_skewed(arcs, out_w.hint("merge"), "src", heavy=hubs).select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")), f"{work}/arcs")
     # The uniform start already gives every connected component its final
     # share of the mass, |C| / N, so the error modes that decay slowest (at
     # the damping rate) start at zero.
@@ -140,25 +170,23 @@ def weighted_pagerank(edges: DataFrame, work: str, damping: float = 0.85, tol: f
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
+    arcs = Arcs(shares, hubs)
     ranks = state.keep(nodes.withColumn("rank", F.lit(1.0 / n)), 0)
     for step in range(1, max_rounds + 1):
-        sent = join_skewed(arcs, ranks.withColumnRenamed("v", "src"), "src", "inner", heavy=hubs)
-        flow = sent.groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        new = flow.select(F.col("dst").alias("v"), (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("rank"))
-        new = state.keep(new, step)
-        if step % 2 == 0:
-            change = F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
-            delta = new.join(ranks.withColumnRenamed("rank", "old"), "v").agg(change).first()[0]
-        else:
-            delta = None
-        ranks = new
+        sent = arcs.carry(ranks.select("v", "rank")).select(F.col("dst").alias("v"), (F.col("rank") * F.col("p")).alias("inflow"), F.lit(None).cast("double").alias("old"))
+        # Each vertex also passes its rank on to itself, to tell the change without a join.
+        kept = ranks.select("v", F.lit(0.0).alias("inflow"), F.col("rank").alias("old"))
+        flow = sent.unionByName(kept).groupBy("v").agg(F.sum("inflow").alias("inflow"), F.max("old").alias("old"))
+        ranks = state.keep(flow.select("v", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("rank"), "old"), step)
+        delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0] if step % 2 == 0 else None
         state.release(keep_last=3)
         if delta is not None and delta < tol:
             break
     else:
         raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
-    final = materialize(ranks, f"{work}/ranks")
+    final = materialize(ranks.select("v", "rank"), f"{work}/ranks")
     state.close()
+    arcs.close()
     return final
 
 
@@ -194,16 +222,16 @@ def genre_closeness(artists: DataFrame, tracks: DataFrame, work: str, genre: str
     unknown = nodes.where(F.col("fixed").isNull()).select(F.col("v").alias("dst"))
     arcs = join_skewed(join_skewed(arcs, unknown, "dst", "left_semi"), weight, "dst").select("src", "dst", (damping * F.col("w") / F.col("total")).alias("share"))
     arcs = materialize(arcs, f"{work}/arcs")
-    hubs = hot_keys(arcs, "src")
+    arcs = Arcs(arcs, hot_keys(arcs, "src"))
     # Each round passes on only what the last one added.
     added = nodes.where(F.col("fixed") > 0).select("v", F.col("fixed").alias("more"))
     scores = unknown.select(F.col("dst").alias("v"), F.lit(0.0).alias("score"))
     for step in range(max_rounds):
-        sent = join_skewed(arcs, added.withColumnRenamed("v", "src"), "src", heavy=hubs)
-        flow = sent.groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("more") * F.col("share")).alias("more"))
+        flow = arcs.carry(added).groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("more") * F.col("share")).alias("more")).hint("merge")
         joined = materialize(scores.join(flow, "v", "left").na.fill(0.0, ["more"]).withColumn("score", F.col("score") + F.col("more")), f"{work}/round-{step}")
         scores, added = joined.select("v", "score"), joined.where(F.col("more") > 0).select("v", "more")
         most, least, new = joined.agg(F.max("more"), F.min(F.when(F.col("score") > 0, F.col("score"))), F.count(F.when((F.col("more") > 0) & (F.col("more") == F.col("score")), 1))).first()
         if not most or (not new and most * damping / (1 - damping) <= tol * least):
+            arcs.close()
             return scores.select(F.col("v").alias("artist_id"), "score")
     raise RuntimeError(f"scores did not settle in {max_rounds} rounds")

@@ -62,6 +62,28 @@ def test_pagerank_matches_linear_solve(spark, mid_root):
     assert abs(sum(got.values()) - 1.0) < 1e-6
 
 
+def test_ranks_are_not_broadcast_each_round(spark, tmp_path):
+    edges = spark.createDataFrame([(f"a{i:03d}", f"a{j:03d}", 1 + i % 3) for i in range(60) for j in (i + 1, i + 7)], "artist_a string, artist_b string, tracks long")
+    ranks = {r.v: r["rank"] for r in graph.weighted_pagerank(edges, f"{tmp_path}/any").collect()}
+    # Any broadcast of a table fails under this limit.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        again = {r.v: r["rank"] for r in graph.weighted_pagerank(edges, f"{tmp_path}/none").collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert again.keys() == ranks.keys() and all(abs(again[v] - ranks[v]) < 1e-12 for v in ranks)
+
+
+def test_arcs_of_hubs_get_the_same_state(spark):
+    arcs = spark.createDataFrame([("hub", f"v{i}") for i in range(30)] + [(f"v{i}", "hub") for i in range(30)], "src string, dst string")
+    state = spark.createDataFrame([("hub", 1)] + [(f"v{i}", i) for i in range(20)], "v string, x int")
+    plain, split = graph.Arcs(arcs, []), graph.Arcs(arcs, ["hub"])
+    found = [sorted(tuple(r) for r in held.carry(state).select("src", "dst", "x").collect()) for held in (plain, split)]
+    plain.close()
+    split.close()
+    assert found[0] == found[1] and len(found[0]) == 50
+
+
 def test_pagerank_of_an_empty_graph_is_empty(spark, tmp_path):
     edges = spark.createDataFrame([], "artist_a string, artist_b string, tracks long")
     ranks = graph.weighted_pagerank(edges, str(tmp_path))
