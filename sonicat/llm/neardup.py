@@ -228,7 +228,9 @@ def _components(sets: DataFrame, work: str, similarity: tuple[int, int], most: i
     at last every set outside the largest component is compared with all others.
     """
     linked = lambda batches: _compare_sets(batches, similarity)
-    compare = lambda df: df.repartition("block").sortWithinPartitions("block").mapInArrow(linked, "cluster bigint, key bigint, first bigint")
+    # By a hash of the block: Spark drops a repartition by the very column of the join before it,
+    # and may then turn that join into a broadcast one, which leaves blocks scattered over tasks.
+    compare = lambda df: df.repartition(F.xxhash64("block")).sortWithinPartitions("block").mapInArrow(linked, "cluster bigint, key bigint, first bigint")
     weight = sets.groupBy("cluster").agg(F.sum("n").alias("weight"))
     fits = weight.where(F.col("weight") <= most).select("cluster")
     found = compare(sets.join(fits, "cluster").select("cluster", F.col("cluster").alias("block"), "key", "shingles"))

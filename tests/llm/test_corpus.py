@@ -121,6 +121,21 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert sorted(r["doc_id"] for r in kept.where("length(trim(text)) > 1").collect()) == sorted(k for k in sets if label[k] == k and len((texts()[k // 3] or "").strip()) > 1)
 
 
+def test_near_duplicates_in_different_partitions_are_linked(spark):
+    texts = [[f"w{group}.{i}" for i in range(200)] for group in range(20)]
+    rows = [(100 * k + group, " ".join([*words[:k], "changed", *words[k + 1 :]])) for group, words in enumerate(texts) for k in range(10, 190, 12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(8)
+    # As for large tables: joins are planned with shuffles, keep several partitions and turn into broadcasts once a side proves small.
+    large = {"spark.sql.autoBroadcastJoinThreshold": "20000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    try:
+        assert {r["component_id"] for r in neardup.near_duplicates(docs).collect()} == {1000 + group for group in range(20)}
+    finally:
+        for name in large:
+            spark.conf.unset(name)
+
+
 def test_the_pipeline_links_texts_from_four_fifths_on(spark):
     # 60 words have 56 shingles, of which one changed word in the middle changes 5: 51 / 61 = 0.836.
     words = [f"w{i}" for i in range(60)]
